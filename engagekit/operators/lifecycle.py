@@ -197,8 +197,9 @@ def session_actions(photos: DataFrame, likes: DataFrame, comments: DataFrame) ->
 
 
 def sessionize(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Split each account's actions into sessions: maximal runs where each
-    action follows the previous one within ``gap_minutes``.
+    """Split each account's actions (user_id, ts, and optionally a count n
+    of actions at that time) into sessions: maximal runs where each action
+    follows the previous one within ``gap_minutes``.
 
     Two phases keep one account's history from landing on a single task:
     sessions are first cut within (account, hour) buckets, then the much
@@ -207,7 +208,8 @@ def sessionize(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     between consecutive actions is preserved across bucket borders."""
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     bucket = F.date_trunc("hour", "ts")
-    counted = acts.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", bucket)
+    weight = F.sum("n") if "n" in acts.columns else F.count(F.lit(1))
+    counted = acts.groupBy("user_id", "ts").agg(weight.alias("n")).withColumn("bucket", bucket)
     w1 = Window.partitionBy("user_id", "bucket").orderBy("ts")
     local = (
         counted.withColumn("prev", F.lag("ts").over(w1))
