@@ -5,7 +5,7 @@ micro-batches (``availableNow``) and keeps its progress and output under one
 job folder, so running it again resumes where it stopped and picks up new
 files only.  Per batch, only rows not seen before are applied: re-sent
 likes are recognised against the clean like ledger, comments by id, and
-only the date partitions a batch touches are read for that check.  Late
+only the event months a batch touches are read for that check.  Late
 rows, hours or days behind, simply land in their own event-time partition.
 
 Results are the ledgers read through their merge functions.
@@ -34,18 +34,25 @@ from engagekit.streaming.ledger import (
 
 LIKE_KEY = ["user_id", "photo_id", "created_at"]
 
+# Event-time partition of the ledgers: the calendar month of the event.
+# Re-sent copies carry the same time, so a batch's duplicate check reads
+# only the months its rows fall in; late rows land in their own month.
+PART = "event_month"
+
+
+def _event_part(ts: str):
+    return F.date_format(ts, "yyyy-MM")
+
 Sink = Callable[[DataFrame, int], None]
 
 
 def _fresh_likes(spark: SparkSession, likes_batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Write this batch's never-seen like rows to ``root/clean_likes`` and
-    return them (cached for the batch's other outputs).  Re-sent copies
-    carry the same time, so only the ledger's date partitions that the
-    batch touches are read."""
+    return them (cached for the batch's other outputs)."""
     clean = f"{root}/clean_likes"
-    fresh = likes_batch.select(*LIKE_KEY).dropDuplicates(LIKE_KEY).withColumn("day", F.to_date("created_at"))
-    fresh = unseen(fresh, earlier_batches(spark, clean, batch_id), LIKE_KEY, prune_by="day").persist()
-    write_batch(fresh, clean, batch_id, ["day"])
+    fresh = likes_batch.select(*LIKE_KEY).dropDuplicates(LIKE_KEY).withColumn(PART, _event_part("created_at"))
+    fresh = unseen(fresh, earlier_batches(spark, clean, batch_id), LIKE_KEY, prune_by=PART).persist()
+    write_batch(fresh, clean, batch_id, [PART])
     return fresh
 
 
@@ -55,10 +62,10 @@ def _fresh_comments(spark: SparkSession, comments_batch: DataFrame, root: str, b
     fresh = (
         comments_batch.select("id", "user_id", "photo_id", "created_at")
         .dropDuplicates(["id"])
-        .withColumn("day", F.to_date("created_at"))
+        .withColumn(PART, _event_part("created_at"))
     )
-    fresh = unseen(fresh, earlier_batches(spark, clean, batch_id), ["id"], prune_by="day").persist()
-    write_batch(fresh, clean, batch_id, ["day"])
+    fresh = unseen(fresh, earlier_batches(spark, clean, batch_id), ["id"], prune_by=PART).persist()
+    write_batch(fresh, clean, batch_id, [PART])
     return fresh
 
 
@@ -152,7 +159,9 @@ def trending_posts_daily(spark: SparkSession, likes_path: str, root: str, top: i
     counts = f"{root}/day_counts"
 
     def add_counts(new_rows: DataFrame, batch_id: int) -> None:
-        delta = new_rows.where(F.col("day").isNotNull()).groupBy("day", "photo_id").agg(
+        delta = new_rows.where(F.col("created_at").isNotNull()).groupBy(
+            F.to_date("created_at").alias("day"), "photo_id"
+        ).agg(
             F.count(F.lit(1)).alias("day_likes")
         )
         write_batch(delta, counts, batch_id)
@@ -184,10 +193,10 @@ def hourly_engagement_stream(spark: SparkSession, folder: str, root: str) -> Dat
             .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
             .select(F.date_trunc("hour", "created_at").alias("window_start"), "user_id")
             .distinct()
-            .withColumn("day", F.to_date("window_start"))
+            .withColumn(PART, _event_part("window_start"))
         )
-        new_actors = unseen(acted, earlier_batches(spark, pairs, batch_id), ["window_start", "user_id"], prune_by="day")
-        write_batch(new_actors, pairs, batch_id, ["day"])
+        new_actors = unseen(acted, earlier_batches(spark, pairs, batch_id), ["window_start", "user_id"], prune_by=PART)
+        write_batch(new_actors, pairs, batch_id, [PART])
         delta = (
             likes.select(F.date_trunc("hour", "created_at").alias("window_start"), F.lit(1).alias("l"), F.lit(0).alias("c"))
             .unionByName(

@@ -39,8 +39,12 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one batch's rows into its own partition(s), replacing any
     earlier attempt of the same batch."""
+    rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if partition_by:
+        # One writer per partition value: one file per date and batch.
+        rows = rows.repartition(*partition_by)
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH)
