@@ -379,54 +379,72 @@ def follow_graph_components(follows: DataFrame, max_iterations: int = 200) -> Da
 
 
 def follower_pagerank(
-    follows: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 200
+    follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_iterations: int = 500,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of every account on the distinct follow edges (self-follows
     dropped): a follow passes score to the followee, accounts without
     outgoing edges spread theirs evenly, and scores sum to 1.
 
-    Power iteration until the L1 change is below ``tol``.  The edge table is
-    hash-partitioned on its source once and reused every round; only the
-    rank vector is shuffled.  Ranks are checkpointed each round, and the
-    dangling mass and the change are single numbers read on the driver."""
+    Power iteration stops once the L1 change of a round guarantees every
+    score is within ``tolerance / N`` of the fixed point (the error after a
+    round is at most change * d / (1 - d)).  The weighted edge table is
+    hash-partitioned on its source once and reused; each round shuffles only
+    the rank vector and reads two numbers (dangling mass and change) on the
+    driver.  Rounds are cached and checkpointed every ``checkpoint_every``
+    rounds to the shared checkpoint folder, so lineage stays short and a
+    lost executor recomputes at most that many rounds."""
     spark = follows.sparkSession
     e = distinct_edges(follows).select("src", "dst")
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = checkpoint_dataframe(
         e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).repartition("src")
     )
-    nodes = checkpoint_dataframe(
-        e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    )
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "user_id long, score double")
+    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     has_out = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = checkpoint_dataframe(
         nodes.join(has_out, "node", "left").select(
-            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")
+            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0).alias("score")
         )
     )
-    for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+    stats = ranks.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
+    n = stats[0]
+    if n == 0:
+        return spark.createDataFrame([], "user_id long, score double")
+    ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)))
+    dangling = stats[1] / n
+    stop = tolerance / n * (1.0 - damping) / damping
+    cached: DataFrame | None = None
+    for i in range(1, max_iterations + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        passed = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("w")).alias("inflow"))
-        )
-        new = checkpoint_dataframe(
-            ranks.select("node", "has_out", F.col("score").alias("old"))
-            .join(passed, "node", "left")
-            .select(
-                "node",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                F.abs(F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) - F.col("old")).alias("delta"),
-            )
+        # One pass over ranks: each account row joined to its out-edges
+        # emits itself (to carry its old score) and a share for each followee.
+        joined = ranks.join(weighted.withColumnRenamed("src", "node"), "node", "left")
+        emitted = joined.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("node"), F.col("has_out"), F.col("score").alias("old"), F.lit(0.0).alias("share")),
+                    F.struct(
+                        F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("has_out"),
+                        F.lit(None).cast("double").alias("old"), (F.col("score") * F.col("w")).alias("share"),
+                    ),
+                )
+            ).alias("e")
+        ).select("e.*").where(F.col("node").isNotNull())
+        merged = emitted.groupBy("node").agg(
+            F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.sum("share").alias("inflow")
         )
-        change = new.agg(F.sum("delta")).first()[0] or 0.0
+        score = F.lit(base) + F.lit(damping) * F.col("inflow")
+        new = merged.select("node", "has_out", score.alias("score"), F.abs(score - F.col("old")).alias("delta"))
+        new = checkpoint_dataframe(new) if i % checkpoint_every == 0 else new.persist()
+        change, dangling = new.agg(
+            F.coalesce(F.sum("delta"), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
+        ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if i % checkpoint_every else None
         ranks = new.drop("delta")
-        if change < tol:
+        if change < stop:
             break
     return ranks.select(F.col("node").alias("user_id"), "score")

@@ -117,9 +117,10 @@ def ingest_likes(spark: SparkSession, likes_path: str, root: str, sinks: tuple[S
     run_to_end(file_stream(spark, likes_path, LIKES, max_files_per_trigger), on_batch, f"{root}/_checkpoint")
 
 
-def likes_stream_ingest(spark: SparkSession, likes_path: str, root: str) -> DataFrame:
+def likes_stream_ingest(spark: SparkSession, likes_path: str, root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean like table: one row per distinct (user_id, photo_id, created_at)."""
-    ingest_likes(spark, likes_path, root)
+    ingest_likes(spark, likes_path, root, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(f"{root}/clean_likes").select(*LIKE_KEY)
 
 
@@ -127,7 +128,8 @@ def likes_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return likes_stream_ingest(spark, table_path(folder, "likes"), job_dir(spark, "likes_stream_ingest", folder))
 
 
-def photo_like_counts_stream(spark: SparkSession, likes_path: str, root: str) -> DataFrame:
+def photo_like_counts_stream(spark: SparkSession, likes_path: str, root: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running like count and latest like time per post; every batch adds
     the counts of its new rows, aggregated map-side so the hot post is one
     row per task."""
@@ -139,7 +141,7 @@ def photo_like_counts_stream(spark: SparkSession, likes_path: str, root: str) ->
         )
         write_batch(delta, counts, batch_id)
 
-    ingest_likes(spark, likes_path, root, (add_counts,))
+    ingest_likes(spark, likes_path, root, (add_counts,), max_files_per_trigger)
     return (
         spark.read.parquet(counts)
         .groupBy("photo_id")
