@@ -448,3 +448,35 @@ def follower_pagerank(
         if change < stop:
             break
     return ranks.select(F.col("node").alias("user_id"), "score")
+
+
+def follow_communities(follows: DataFrame, rounds: int = 10, checkpoint_every: int = 1) -> DataFrame:
+    """Communities of densely connected accounts by label propagation over
+    mutual follows (a one-way follow of a celebrity is not a tie): each
+    round every account takes the label most common among its mutual
+    contacts (ties to the smallest label), starting from its own id;
+    accounts without mutual contacts stay alone.  Label counts are partial aggregates per (account, label),
+    so the celebrity's neighbourhood is reduced map-side.  Returns each
+    account's community (a member id) and the community's size."""
+    mutual = mutual_follows(follows).select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))
+    und = checkpoint_dataframe(
+        mutual.unionByName(mutual.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition("a")
+    )
+    e = distinct_edges(follows, keep_self=True)
+    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
+    labels = checkpoint_dataframe(nodes.select("node", F.col("node").alias("label")))
+    for i in range(1, rounds + 1):
+        votes = (
+            und.join(labels.withColumnRenamed("node", "a"), "a")
+            .groupBy(F.col("b").alias("node"), "label")
+            .agg(F.count(F.lit(1)).alias("votes"))
+        )
+        best = votes.groupBy("node").agg(F.max(F.struct("votes", (-F.col("label")).alias("neg"))).alias("w"))
+        new = labels.join(best, "node", "left").select(
+            "node", F.coalesce(-F.col("w.neg"), F.col("label")).alias("label")
+        )
+        labels = checkpoint_dataframe(new) if i % checkpoint_every == 0 else new.persist()
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("user_id"), F.col("label").alias("community_id"), "community_size"
+    )

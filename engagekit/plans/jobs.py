@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagekit.operators import approx, audiences, content, graph, lifecycle, quality, users
+from engagekit.operators import approx, audiences, content, graph, learned, lifecycle, quality, users
 from engagekit.sources import read_table
 
 
@@ -280,3 +280,34 @@ def approx_distinct_likers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def like_count_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.like_count_quantiles(*_read(spark, folder, "photos", "likes"))
+
+
+# --- learned and scored analyses ------------------------------------------------
+
+def follow_communities_job(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.follow_communities(*_read(spark, folder, "follows"))
+
+
+def behaviour_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.behaviour_clusters(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))
+
+
+def churn_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.churn_prediction(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))
+
+
+def bot_account_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.bot_account_detection(*_read(spark, folder, "users", "likes", "comments", "follows"))
+
+
+def daily_likes_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    (likes,) = _read(spark, folder, "likes")
+    return learned.daily_likes_forecast(likes)
+
+
+def photo_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.photo_recommendations(*_read(spark, folder, "likes", "photos", "follows"))
+
+
+def hashtag_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.hashtag_suggestions(*_read(spark, folder, "photos", "photo_tags", "tags", "likes"))
