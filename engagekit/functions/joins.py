@@ -24,3 +24,45 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     right_nulls = right.select(F.count_if(F.col(right_key).isNull())).scalar()
     kept = left.join(keys, left[left_key] == keys["__k"], "left_anti")
     return kept.where((right_rows == 0) | ((right_nulls == 0) & F.col(left_key).isNotNull()))
+
+
+def hot_key_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int = 32,
+    hot_share: float = 0.001,
+) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``key`` when a few keys of ``big``
+    may hold a large share of its rows (one post drawing a tenth of all
+    likes).
+
+    Keys holding more than ``hot_share`` of big's rows are found with a
+    partial count; there can be at most 1/hot_share of them, so that list
+    is safe to broadcast.  Rows of big with a hot key are spread over
+    ``salts`` tasks by a hash of the whole row (deterministic, so a retried
+    task sees the same split); the matching rows of small are copied once
+    per salt, at most (1/hot_share) * salts * rows-per-key extra rows.
+    Every other key joins unchanged.  ``how`` is "inner" or "left" (big
+    preserved); each big row meets its small rows exactly once."""
+    if how not in ("inner", "left"):
+        raise ValueError("hot_key_join supports inner and left joins")
+    total = big.select(F.count(F.lit(1))).scalar()
+    hot = (
+        big.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > total * hot_share)
+        .select(key, F.lit(True).alias("__hot"))
+    )
+    salted_big = big.join(F.broadcast(hot), key, "left").withColumn(
+        "__salt",
+        F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(
+            F.lit(0).cast("long")
+        ),
+    ).drop("__hot")
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_small = small.join(F.broadcast(hot), key, "left").withColumn("__salt", F.explode(copies)).drop("__hot")
+    return salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions import ratio, top_k
+from engagekit.functions.joins import hot_key_join
 from engagekit.operators.measures import (
     attach,
     comments_given,
@@ -40,7 +41,7 @@ def user_tag_interests(users, likes, photos, photo_tags, tags) -> DataFrame:
         .select("photo_id", "tag_name")
         .distinct()
     )
-    pairs = known.join(photo_names, "photo_id", "inner").select("user_id", "tag_name").distinct()
+    pairs = hot_key_join(known, photo_names, "photo_id").select("user_id", "tag_name").distinct()
     return pairs.join(user_pairs(users), "user_id", "inner").select("user_id", "username", "tag_name")
 
 
@@ -59,7 +60,7 @@ def _distinct_likers_per_author(photos: DataFrame, likes: DataFrame) -> DataFram
         F.col("id").alias("photo_id"), F.col("user_id").alias("author_id")
     )
     return (
-        pairs.join(authored, "photo_id", "inner")
+        hot_key_join(pairs, authored, "photo_id")
         .groupBy(F.col("author_id").alias("user_id"))
         .agg(F.count_distinct("user_id").alias("total_likes"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import day_name, hour_label, month_label, rounded_ratio, top_k, top_k_per_group
+from engagekit.functions.joins import hot_key_join
 from engagekit.functions.ranking import dense_rank_by
 from engagekit.operators.measures import attach, comments_on, count_rows, likes_on
 
@@ -197,7 +198,7 @@ def post_engagement_facts(photos: DataFrame, likes: DataFrame, comments: DataFra
     )
     posts = photos.select(F.col("id").alias("photo_id"), F.col("user_id").alias("author_id"), "created_dat")
     first_day = (
-        like_rows.join(posts.select("photo_id", "created_dat"), "photo_id", "inner")
+        hot_key_join(like_rows, posts.select("photo_id", "created_dat"), "photo_id")
         .where(
             (F.col("created_at") >= F.col("created_dat"))
             & (F.col("created_at") < F.col("created_dat") + F.expr("INTERVAL 24 HOURS"))
@@ -331,7 +332,7 @@ def tag_audience(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comme
         .agg(F.max("liked").alias("liked"), F.max("commented").alias("commented"))
     )
     per_name_actor = (
-        named.join(actors, "photo_id", "inner")
+        hot_key_join(actors, named, "photo_id")
         .groupBy("tag_name", "user_id")
         .agg(F.max("liked").alias("liked"), F.max("commented").alias("commented"))
         .groupBy("tag_name")
@@ -365,7 +366,7 @@ def user_tag_affinity(likes: DataFrame, photo_tags: DataFrame, tags: DataFrame)
         "user_id", "photo_id"
     ).distinct()
     counts = (
-        liked.join(_named_links(tags, photo_tags), "photo_id", "inner")
+        hot_key_join(liked, _named_links(tags, photo_tags), "photo_id")
         .groupBy("user_id", "tag_name")
         .agg(F.count(F.lit(1)).alias("liked_posts"))
     )

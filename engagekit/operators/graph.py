@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import dense_rank_by, month_label, top_k_per_group
+from engagekit.functions.joins import hot_key_join
 from engagekit.operators.measures import attach, in_degree, out_degree, user_pairs
 from engagekit.session import checkpoint_dataframe
 
@@ -304,7 +305,7 @@ def follower_share_of_likes(photos: DataFrame, likes: DataFrame, follows: DataFr
         F.col("id").alias("photo_id"), F.col("user_id").alias("author_id")
     )
     liker_author = (
-        per_pair.join(authored, "photo_id", "inner")
+        hot_key_join(per_pair, authored, "photo_id")
         .groupBy(F.col("user_id").alias("liker"), "author_id")
         .agg(F.sum("n").alias("n"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from engagekit.functions.joins import hot_key_join
 from engagekit.sources.schemas import KEYS
 
 
@@ -297,10 +298,8 @@ def split_orphans(users: DataFrame, photos: DataFrame, likes: DataFrame, comment
     posts = _known(photos, "id").withColumn("known_photo", F.lit(True))
 
     def classify(df: DataFrame, null_user_ok: bool) -> DataFrame:
-        flagged = (
-            df.join(accounts, df["user_id"] == accounts["ref"], "left").drop("ref")
-            .join(posts, df["photo_id"] == posts["ref"], "left").drop("ref")
-        )
+        with_user = df.join(accounts, df["user_id"] == accounts["ref"], "left").drop("ref")
+        flagged = hot_key_join(with_user, posts.withColumnRenamed("ref", "photo_id"), "photo_id", "left")
         user_ok = F.col("known_user").isNotNull()
         if null_user_ok:
             user_ok = user_ok | F.col("user_id").isNull()
@@ -341,8 +340,10 @@ def event_time_checks(users, photos, likes, comments, follows) -> DataFrame:
     post_times = photos.select(F.col("id").alias("photo_id"), "created_dat")
 
     def before_post(name: str, events: DataFrame) -> DataFrame:
-        both = events.select("photo_id", "created_at").where(F.col("created_at").isNotNull()).join(
-            post_times.where(F.col("created_dat").isNotNull()), "photo_id", "inner"
+        both = hot_key_join(
+            events.select("photo_id", "created_at").where(F.col("created_at").isNotNull()),
+            post_times.where(F.col("created_dat").isNotNull()),
+            "photo_id",
         )
         return both.agg(
             F.lit(name).alias("check_name"),

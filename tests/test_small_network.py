@@ -198,3 +198,17 @@ def test_helpers(spark):
     left = spark.createDataFrame([(1,), (2,), (None,)], "k long")
     right = spark.createDataFrame([(2,)], "k long")
     assert rows(not_in(left, "k", right, "k"), "k") == [(1,)]
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from engagekit.functions.joins import hot_key_join
+
+    # Made-up fact rows: key 1 holds a third of all rows, NULL keys included.
+    big = spark.createDataFrame(
+        [(1, i) for i in range(3000)] + [(k, k) for k in range(2, 6002)] + [(None, 0)], "k long, v long"
+    )
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(1, 5000)] + [(1, "again")], "k long, name string")
+    for how in ("inner", "left"):
+        got = rows(hot_key_join(big, small, "k", how), "k", "v", "name")
+        want = rows(big.join(small, "k", how), "k", "v", "name")
+        assert got == want
