@@ -152,15 +152,20 @@ GROUP BY e.s
 """
 
 
+def _two_step_paths(e: DataFrame) -> DataFrame:
+    """(u, v, x) for every path u -> v -> x over the edges (src, dst).  The
+    middle account may be the celebrity followed by a large share of all
+    edges, so the join salts hot middle accounts."""
+    first = e.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    second = e.select(F.col("src").alias("v"), F.col("dst").alias("x"))
+    return hot_key_join(first, second, "v")
+
+
 def two_hop_reach(follows: DataFrame) -> DataFrame:
     """Per account with outgoing edges: accounts followed directly, and
     distinct accounts reached in one or two follow hops (itself excluded)."""
     e = distinct_edges(follows).select("src", "dst")
-    hop2 = (
-        e.alias("a")
-        .join(e.alias("b"), F.col("a.dst") == F.col("b.src"), "inner")
-        .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-    )
+    hop2 = _two_step_paths(e).select(F.col("u").alias("src"), F.col("x").alias("dst"))
     reach = e.unionByName(hop2).where(F.col("src") != F.col("dst")).groupBy("src").agg(
         F.count_distinct("dst").alias("reach2")
     )
@@ -184,9 +189,8 @@ def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
     many of its followees follow them (ties by id)."""
     e = distinct_edges(follows).select("src", "dst")
     paths = (
-        e.alias("a")
-        .join(e.alias("b"), F.col("a.dst") == F.col("b.src"), "inner")
-        .select(F.col("a.src").alias("user_id"), F.col("b.dst").alias("suggested_id"))
+        _two_step_paths(e)
+        .select(F.col("u").alias("user_id"), F.col("x").alias("suggested_id"))
         .where(F.col("user_id") != F.col("suggested_id"))
         .groupBy("user_id", "suggested_id")
         .agg(F.count(F.lit(1)).alias("common"))

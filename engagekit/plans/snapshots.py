@@ -1,9 +1,10 @@
 """Jobs that write tables: typed network snapshots, the cleaned users
 snapshot, quarantine of orphan rows, and the full report refresh.
 
-Every table is written with overwrite semantics through Spark's commit
-protocol, so a rerun after a stop replaces partial output with identical
-rows.  Outputs always go to new paths, never to a path a plan reads.
+Every run writes complete tables through Spark's commit protocol into its
+own new run folder under the job folder, so a rerun after a stop produces a
+fresh, identical set of tables and never deletes or overwrites earlier
+output.  Outputs never go to a path a plan reads.
 Returned DataFrames read the written tables back, so reported counts are
 those of the stored data.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import audiences, content, graph, quality, users
-from engagekit.session import job_dir
+from engagekit.session import run_dir
 from engagekit.sources import TABLES, Network, read_table, table_path, write_snapshot
 
 
@@ -37,7 +38,7 @@ def load_network(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 
 
 def load_network_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_network(spark, folder, job_dir(spark, "load_network", folder))
+    return load_network(spark, folder, run_dir(spark, "load_network", folder))
 
 
 def users_cleanup_snapshot(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
@@ -51,7 +52,7 @@ def users_cleanup_snapshot(spark: SparkSession, folder: str, out_path: str) -> D
 
 
 def users_cleanup_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return users_cleanup_snapshot(spark, folder, job_dir(spark, "users_cleanup_snapshot", folder) + "/users")
+    return users_cleanup_snapshot(spark, folder, run_dir(spark, "users_cleanup_snapshot", folder) + "/users")
 
 
 def quarantine_orphans(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def quarantine_orphans(spark: SparkSession, folder: str, out_dir: str) -> DataFr
 
 
 def quarantine_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_orphans(spark, folder, job_dir(spark, "quarantine_orphans", folder))
+    return quarantine_orphans(spark, folder, run_dir(spark, "quarantine_orphans", folder))
 
 
 # The marketing question set: report name -> analysis over one network.
@@ -118,7 +119,7 @@ def engagement_report_refresh(spark: SparkSession, folder: str, out_dir: str) ->
 
 
 def engagement_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement_report_refresh(spark, folder, job_dir(spark, "engagement_report_refresh", folder))
+    return engagement_report_refresh(spark, folder, run_dir(spark, "engagement_report_refresh", folder))
 
 
 LOAD_NETWORK_SQL = "\nUNION ALL\n".join(

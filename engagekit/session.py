@@ -10,8 +10,10 @@ missing setting is an error, never a machine-local fallback.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,14 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_dir(spark)}/engagekit/{job}/{digest}"
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a job that writes tables.  Every run
+    writes complete outputs into its own folder, so a rerun after a stop
+    never has to delete or overwrite what an earlier run left."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job_dir(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def checkpoint_dataframe(df: DataFrame) -> DataFrame:
     """Materialise df into the reliable checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)

@@ -75,10 +75,10 @@ def read_network(spark: SparkSession, folder: str) -> Network:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write df as a complete Parquet snapshot at path.
+    """Write df as a complete Parquet snapshot at a new path.
 
     The write goes through Spark's file commit protocol, so a stopped job
-    leaves no partial table behind and a rerun replaces it with identical
-    rows.  Never pass a path that the plan of df is reading.
+    leaves no committed partial table behind.  An existing path is an
+    error, never overwritten: a rerun writes its snapshot to a new folder.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)

@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 
+from engagekit.operators import lifecycle
 from engagekit.streaming import jobs as streams
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck_for
 
 
 def _split_feed(spark, source: str, target: str, parts: int) -> None:
@@ -71,3 +73,23 @@ def test_users_upsert_and_edge_merge_match_reference(spark, scratch_dir):
         f"SELECT follower_id, followee_id, min(created_at) FROM '{path}/follows.parquet' GROUP BY 1, 2"
     ).fetchall()
     assert_same_rows([tuple(r) for r in edges.collect()], expected)
+
+
+STREAM_CASES = [
+    (streams.likes_stream_ingest_job, streams.LIKES_STREAM_INGEST_SQL),
+    (streams.photo_like_counts_stream_job, streams.PHOTO_LIKE_COUNTS_STREAM_SQL),
+    (streams.trending_posts_daily_job, streams.TRENDING_POSTS_DAILY_SQL),
+    (streams.hourly_engagement_stream_job, streams.HOURLY_ENGAGEMENT_STREAM_SQL),
+    (streams.weekly_user_engagement_job, streams.WEEKLY_USER_ENGAGEMENT_SQL),
+    (streams.user_totals_incremental_job, streams.USER_TOTALS_INCREMENTAL_SQL),
+    (streams.users_upsert_job, streams.USERS_UPSERT_SQL),
+    (streams.follows_edge_merge_job, streams.FOLLOWS_EDGE_MERGE_SQL),
+    (streams.activity_sessions_stream_job, lifecycle.ACTIVITY_SESSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[j.__name__.removesuffix("_job") for j, _ in STREAM_CASES])
+def test_stream_results_match_reference_sql(spark, job, sql):
+    path = data_dir("odd")
+    got = [tuple(r) for r in job(spark, path).collect()]
+    assert_same_rows(got, duck_for(path).execute(sql).fetchall())
