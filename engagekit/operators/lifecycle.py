@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import month_index, month_label
+from engagekit.functions.joins import hot_key_join
 
 
 def actions(photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: DataFrame | None = None) -> DataFrame:
@@ -160,7 +161,7 @@ def engagement_by_account_age(users: DataFrame, likes: DataFrame, comments: Data
         .agg(F.count(F.lit(1)).alias("n"))
     )
     aged = (
-        given.join(signups(users), "user_id", "inner")
+        hot_key_join(given, signups(users), "user_id")
         .where(F.col("created_at") >= F.col("signup"))
         .withColumn("age_months", month_index("created_at") - month_index("signup"))
     )

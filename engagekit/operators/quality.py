@@ -355,8 +355,7 @@ def event_time_checks(users, photos, likes, comments, follows) -> DataFrame:
         F.min("created_at").alias("signup")
     ).where(F.col("signup").isNotNull())
     post_before_signup = (
-        photos.where(F.col("created_dat").isNotNull()).select("user_id", "created_dat")
-        .join(signup, "user_id", "inner")
+        hot_key_join(photos.where(F.col("created_dat").isNotNull()).select("user_id", "created_dat"), signup, "user_id")
         .agg(
             F.lit("post_before_signup").alias("check_name"),
             F.count(F.lit(1)).alias("checked_rows"),
