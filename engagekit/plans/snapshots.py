@@ -105,12 +105,10 @@ REPORTS: dict[str, Callable[[Network], DataFrame]] = {
 
 
 def engagement_report_refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Snapshot the network once, run every report over that snapshot and
-    write each to ``out_dir/<report>``.  Returns (report_name, row_count)
-    of the written tables."""
-    snap = f"{out_dir}/_snapshot"
-    load_network(spark, folder, snap)
-    network = Network.read(spark, snap)
+    """Pin the files of every network table once, run every report over
+    that one snapshot and write each to ``out_dir/<report>``.  Returns
+    (report_name, row_count) of the written tables."""
+    network = Network.pinned(spark, folder)
     for name, build in REPORTS.items():
         write_snapshot(build(network), f"{out_dir}/{name}")
     return reduce(

@@ -66,6 +66,18 @@ class Network:
     def read(cls, spark: SparkSession, folder: str, check: bool = True) -> "Network":
         return cls(**{f.name: read_table(spark, folder, f.name, check) for f in fields(cls)})
 
+    @classmethod
+    def pinned(cls, spark: SparkSession, folder: str) -> "Network":
+        """Read every table from the files it holds right now.  Later plans
+        keep reading exactly these files even if new files arrive, so all
+        analyses over the result see one consistent snapshot without
+        copying any data."""
+        frames = {}
+        for f in fields(cls):
+            df = read_table(spark, folder, f.name)
+            frames[f.name] = spark.read.schema(df.schema).parquet(*df.inputFiles())
+        return cls(**frames)
+
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
