@@ -48,13 +48,11 @@ def hot_key_join(
     preserved); each big row meets its small rows exactly once."""
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports inner and left joins")
-    total = big.select(F.count(F.lit(1))).scalar()
-    hot = (
-        big.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > total * hot_share)
-        .select(key, F.lit(True).alias("__hot"))
-    )
+    # One partial count per key; the total is summed from the same counts,
+    # so both read a single shuffle.
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.select(F.sum("__n")).scalar()
+    hot = counts.where(F.col("__n") > total * hot_share).select(key, F.lit(True).alias("__hot"))
     salted_big = big.join(F.broadcast(hot), key, "left").withColumn(
         "__salt",
         F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(
