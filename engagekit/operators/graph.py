@@ -9,6 +9,7 @@ pair instead of self-joining the edge table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -394,29 +395,37 @@ def follower_pagerank(
     Power iteration stops once the L1 change of a round guarantees every
     score is within ``tolerance / N`` of the fixed point (the error after a
     round is at most change * d / (1 - d)).  The weighted edge table is
-    hash-partitioned on its source once and reused; each round shuffles only
-    the rank vector and reads two numbers (dangling mass and change) on the
+    hash-partitioned on its source once, into ``spark.sql.shuffle.partitions``
+    parts, and reused; each round shuffles only the partial sums per
+    followee (combined map-side, so the celebrity's inflow is reduced before
+    the shuffle) and reads two numbers (dangling mass and change) on the
     driver.  Rounds are cached and checkpointed every ``checkpoint_every``
     rounds to the shared checkpoint folder, so lineage stays short and a
     lost executor recomputes at most that many rounds."""
     spark = follows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = distinct_edges(follows).select("src", "dst")
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # A fixed partition count (not coalesced by adaptive execution) keeps
+    # the edge table split the same way in every round, so it is never
+    # shuffled or broadcast again; it stays cached next to its checkpoint.
     weighted = checkpoint_dataframe(
-        e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).repartition("src")
-    )
+        e.join(outdeg, "src")
+        .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+        .repartition(parts, "node")
+        .sortWithinPartitions("node")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     has_out = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = checkpoint_dataframe(
-        nodes.join(has_out, "node", "left").select(
-            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0).alias("score")
-        )
+    ranks = nodes.join(has_out, "node", "left").select(
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
     )
     stats = ranks.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
     n = stats[0]
     if n == 0:
+        weighted.unpersist()
         return spark.createDataFrame([], "user_id long, score double")
-    ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)))
+    ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)).repartition(parts, "node"))
     dangling = stats[1] / n
     stop = tolerance / n * (1.0 - damping) / damping
     cached: DataFrame | None = None
@@ -424,7 +433,8 @@ def follower_pagerank(
         base = (1.0 - damping) / n + damping * dangling / n
         # One pass over ranks: each account row joined to its out-edges
         # emits itself (to carry its old score) and a share for each followee.
-        joined = ranks.join(weighted.withColumnRenamed("src", "node"), "node", "left")
+        # Reading ranks once per round keeps the plan growing linearly.
+        joined = ranks.join(weighted, "node", "left")
         emitted = joined.select(
             F.explode(
                 F.array(
@@ -452,6 +462,7 @@ def follower_pagerank(
         ranks = new.drop("delta")
         if change < stop:
             break
+    weighted.unpersist()
     return ranks.select(F.col("node").alias("user_id"), "score")
 
 
