@@ -247,9 +247,13 @@ def weekly_user_engagement(spark: SparkSession, folder: str, root: str) -> DataF
             "user_id", "week", F.col("is_like").alias("lg"), (1 - F.col("is_like")).alias("cg"),
             F.lit(0).alias("lr"), F.lit(0).alias("cr"),
         )
-        received = rows.join(authors, "photo_id", "inner").where(F.col("author").isNotNull()).select(
-            F.col("author").alias("user_id"), "week", F.lit(0).alias("lg"), F.lit(0).alias("cg"),
-            F.col("is_like").alias("lr"), (1 - F.col("is_like")).alias("cr"),
+        # Rolled up per (post, week) before meeting the authors, so the
+        # viral post reaches the join as one row per week.
+        per_post = rows.groupBy("photo_id", "week").agg(
+            F.sum("is_like").alias("lr"), F.sum(1 - F.col("is_like")).alias("cr")
+        )
+        received = per_post.join(authors, "photo_id", "inner").where(F.col("author").isNotNull()).select(
+            F.col("author").alias("user_id"), "week", F.lit(0).alias("lg"), F.lit(0).alias("cg"), "lr", "cr",
         )
         delta = given.unionByName(received).groupBy("user_id", "week").agg(
             *[F.sum(c).alias(c) for c in ("lg", "cg", "lr", "cr")]
