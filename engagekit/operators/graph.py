@@ -415,10 +415,13 @@ def follower_pagerank(
         .repartition(parts, "node")
         .sortWithinPartitions("node")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    has_out = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
+    # Nodes and their out-edge flag come from the checkpointed edges, so the
+    # raw follows are de-duplicated only once.
+    ranks = (
+        weighted.select("node", F.lit(True).alias("has_out"))
+        .unionByName(weighted.select(F.col("dst").alias("node"), F.lit(False).alias("has_out")))
+        .groupBy("node")
+        .agg(F.max("has_out").alias("has_out"))
     )
     stats = ranks.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
     n = stats[0]
