@@ -12,6 +12,7 @@ those of the stored data.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,13 +105,22 @@ REPORTS: dict[str, Callable[[Network], DataFrame]] = {
 }
 
 
-def engagement_report_refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def engagement_report_refresh(spark: SparkSession, folder: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Pin the files of every network table once, run every report over
     that one snapshot and write each to ``out_dir/<report>``.  Returns
-    (report_name, row_count) of the written tables."""
+    (report_name, row_count) of the written tables.
+
+    The reports are independent, so up to ``parallel`` of them are submitted
+    at once from a thread pool; Spark's scheduler then interleaves their
+    stages instead of leaving executors idle while one small report's last
+    stage finishes.  The first failing report fails the refresh."""
     network = Network.pinned(spark, folder)
-    for name, build in REPORTS.items():
-        write_snapshot(build(network), f"{out_dir}/{name}")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        pending = [
+            pool.submit(write_snapshot, build(network), f"{out_dir}/{name}") for name, build in REPORTS.items()
+        ]
+        for done in pending:
+            done.result()
     return reduce(
         DataFrame.unionByName, [_count_of(spark, n, f"{out_dir}/{n}", "report_name") for n in REPORTS]
     )
