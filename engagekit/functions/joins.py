@@ -26,6 +26,39 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     return kept.where((right_rows == 0) | ((right_nulls == 0) & F.col(left_key).isNotNull()))
 
 
+def salt_hot_keys(
+    big: DataFrame, key: str, salts: int = 32, hot_share: float = 0.001
+) -> tuple[DataFrame, DataFrame]:
+    """Find the keys holding more than ``hot_share`` of big's rows and add a
+    ``__salt`` column that spreads each hot key's rows over ``salts`` values
+    (a hash of the whole row, so a retried task sees the same split); other
+    keys get salt 0.  Returns (salted big, hot keys as (key, __hot)).
+
+    Hot keys come from a partial count, and there are at most 1/hot_share
+    of them, so the hot-key table is safe to broadcast.  Iterative jobs
+    salt their edge table once and reuse the hot-key table every round."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.select(F.sum("__n")).scalar()
+    hot = counts.where(F.col("__n") > total * hot_share).select(key, F.lit(True).alias("__hot"))
+    salted = big.join(F.broadcast(hot), key, "left").withColumn(
+        "__salt",
+        F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(
+            F.lit(0).cast("long")
+        ),
+    ).drop("__hot")
+    return salted, hot
+
+
+def copy_for_salts(small: DataFrame, key: str, hot: DataFrame, salts: int = 32) -> DataFrame:
+    """Rows of small with a ``__salt`` column: one copy per salt for hot
+    keys, a single copy with salt 0 otherwise, to join a table salted by
+    ``salt_hot_keys`` on (key, __salt)."""
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    return small.join(F.broadcast(hot), key, "left").withColumn("__salt", F.explode(copies)).drop("__hot")
+
+
 def hot_key_join(
     big: DataFrame,
     small: DataFrame,
@@ -38,29 +71,13 @@ def hot_key_join(
     may hold a large share of its rows (one post drawing a tenth of all
     likes).
 
-    Keys holding more than ``hot_share`` of big's rows are found with a
-    partial count; there can be at most 1/hot_share of them, so that list
-    is safe to broadcast.  Rows of big with a hot key are spread over
-    ``salts`` tasks by a hash of the whole row (deterministic, so a retried
-    task sees the same split); the matching rows of small are copied once
+    Rows of big with a hot key (more than ``hot_share`` of its rows) are
+    spread over ``salts`` tasks; the matching rows of small are copied once
     per salt, at most (1/hot_share) * salts * rows-per-key extra rows.
     Every other key joins unchanged.  ``how`` is "inner" or "left" (big
     preserved); each big row meets its small rows exactly once."""
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports inner and left joins")
-    # One partial count per key; the total is summed from the same counts,
-    # so both read a single shuffle.
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.select(F.sum("__n")).scalar()
-    hot = counts.where(F.col("__n") > total * hot_share).select(key, F.lit(True).alias("__hot"))
-    salted_big = big.join(F.broadcast(hot), key, "left").withColumn(
-        "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(
-            F.lit(0).cast("long")
-        ),
-    ).drop("__hot")
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
-    )
-    salted_small = small.join(F.broadcast(hot), key, "left").withColumn("__salt", F.explode(copies)).drop("__hot")
+    salted_big, hot = salt_hot_keys(big, key, salts, hot_share)
+    salted_small = copy_for_salts(small, key, hot, salts)
     return salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import dense_rank_by, month_label, top_k_per_group
-from engagekit.functions.joins import hot_key_join
+from engagekit.functions.joins import copy_for_salts, hot_key_join, salt_hot_keys
 from engagekit.operators.measures import attach, in_degree, out_degree, user_pairs
 from engagekit.session import checkpoint_dataframe
 
@@ -342,6 +342,19 @@ FROM j GROUP BY author_id
 """
 
 
+def _salted_edges(edges: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Salt an edge table once on its join key for an iterative job.
+
+    The celebrity account sits on a large share of all edges; without salt
+    its edges would meet their one label or score row in a single task every
+    round.  Its edges are spread over salts, the hot-key list (at most a
+    thousand rows) is checkpointed, and the edges are checkpointed split on
+    (key, salt), so later rounds neither recount keys nor move edges."""
+    salted, hot = salt_hot_keys(edges, key)
+    hot = checkpoint_dataframe(hot)
+    return checkpoint_dataframe(salted.repartition(key, "__salt")), hot
+
+
 def follow_graph_components(follows: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Weakly connected components of the follow graph, labelled by their
     smallest account id, with their sizes.
@@ -359,23 +372,25 @@ def follow_graph_components(follows: DataFrame, max_iterations: int = 200) -> Da
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    und = checkpoint_dataframe(und.repartition("a"))
+    und, hot = _salted_edges(und, "a")
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
     labels = checkpoint_dataframe(nodes.select("node", F.col("node").alias("label")))
     for i in range(max_iterations):
-        offered = und.join(labels.withColumnRenamed("node", "a"), "a", "inner").select(
-            F.col("b").alias("node"), "label"
+        # Each account keeps its own label as "old" next to the labels its
+        # neighbours offer, so one aggregate yields the new label and whether
+        # it changed; no second join against the previous round is needed.
+        offered = und.join(copy_for_salts(labels.withColumnRenamed("node", "a"), "a", hot), ["a", "__salt"]).select(
+            F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("old")
         )
         new = (
-            labels.unionByName(offered)
+            labels.select("node", "label", F.col("label").alias("old"))
+            .unionByName(offered)
             .groupBy("node")
-            .agg(F.min("label").alias("label"))
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
-        new = checkpoint_dataframe(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
+        new = checkpoint_dataframe(new.select("node", "label", (F.col("label") < F.col("old")).alias("moved")))
+        changed = new.where(F.col("moved")).limit(1).count()
+        labels = new.drop("moved")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -409,11 +424,15 @@ def follower_pagerank(
     # A fixed partition count (not coalesced by adaptive execution) keeps
     # the edge table split the same way in every round, so it is never
     # shuffled or broadcast again; it stays cached next to its checkpoint.
+    # An account following a large share of all accounts would put all its
+    # edges in one task every round, so hot sources are salted once.
+    weighted, hot = salt_hot_keys(
+        e.join(outdeg, "src").select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("deg")).alias("w")),
+        "node",
+    )
+    hot = checkpoint_dataframe(hot)
     weighted = checkpoint_dataframe(
-        e.join(outdeg, "src")
-        .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .repartition(parts, "node")
-        .sortWithinPartitions("node")
+        weighted.repartition(parts, "node", "__salt").sortWithinPartitions("node", "__salt")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     # Nodes and their out-edge flag come from the checkpointed edges, so the
     # raw follows are de-duplicated only once.
@@ -428,7 +447,7 @@ def follower_pagerank(
     if n == 0:
         weighted.unpersist()
         return spark.createDataFrame([], "user_id long, score double")
-    ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)).repartition(parts, "node"))
+    ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)))
     dangling = stats[1] / n
     stop = tolerance / n * (1.0 - damping) / damping
     cached: DataFrame | None = None
@@ -436,8 +455,10 @@ def follower_pagerank(
         base = (1.0 - damping) / n + damping * dangling / n
         # One pass over ranks: each account row joined to its out-edges
         # emits itself (to carry its old score) and a share for each followee.
-        # Reading ranks once per round keeps the plan growing linearly.
-        joined = ranks.join(weighted, "node", "left")
+        # Reading ranks once per round keeps the plan growing linearly.  A
+        # hot account's row is copied once per salt; its own row then comes
+        # out several times, which the max() below absorbs.
+        joined = copy_for_salts(ranks, "node", hot).join(weighted, ["node", "__salt"], "left")
         emitted = joined.select(
             F.explode(
                 F.array(
@@ -478,15 +499,13 @@ def follow_communities(follows: DataFrame, rounds: int = 10, checkpoint_every: i
     so the celebrity's neighbourhood is reduced map-side.  Returns each
     account's community (a member id) and the community's size."""
     mutual = mutual_follows(follows).select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))
-    und = checkpoint_dataframe(
-        mutual.unionByName(mutual.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition("a")
-    )
+    und, hot = _salted_edges(mutual.unionByName(mutual.select(F.col("b").alias("a"), F.col("a").alias("b"))), "a")
     e = distinct_edges(follows, keep_self=True)
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     labels = checkpoint_dataframe(nodes.select("node", F.col("node").alias("label")))
     for i in range(1, rounds + 1):
         votes = (
-            und.join(labels.withColumnRenamed("node", "a"), "a")
+            und.join(copy_for_salts(labels.withColumnRenamed("node", "a"), "a", hot), ["a", "__salt"])
             .groupBy(F.col("b").alias("node"), "label")
             .agg(F.count(F.lit(1)).alias("votes"))
         )
