@@ -67,6 +67,42 @@ def test_pagerank_matches_exact_fixed_point(spark):
         assert abs(got[v] - x[idx[v]]) <= max(1e-4 * x[idx[v]], 1e-4 / n)
 
 
+def _exact_pagerank(e: list[tuple[int, int]], d: float = 0.85) -> dict[int, float]:
+    nodes = sorted({a for a, _ in e} | {b for _, b in e})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    out = np.zeros(n)
+    m = np.zeros((n, n))
+    for a, _ in e:
+        out[idx[a]] += 1
+    for a, b in e:
+        m[idx[b], idx[a]] += 1 / out[idx[a]]
+    dangling = (out == 0).astype(float)
+    x = np.linalg.solve(np.eye(n) - d * m - d * np.outer(np.ones(n), dangling) / n, np.full(n, (1 - d) / n))
+    return {v: x[idx[v]] / x.sum() for v in nodes}
+
+
+def test_pagerank_on_closed_cycles(spark):
+    # Made-up graph: pairs and triangles that follow only each other never
+    # pass score on, so the change shrinks by only d per round and the
+    # slowest modes rotate; a chain into a sink and repeated and self edges
+    # ride along.
+    e = [(10 * k, 10 * k + 1) for k in range(1, 8)] + [(10 * k + 1, 10 * k) for k in range(1, 8)]
+    e += [(100, 101), (101, 102), (102, 100), (200, 201), (201, 202), (202, 203), (5, 10), (5, 100), (6, 6)]
+    rows = e + e[:3]
+    follows = spark.createDataFrame(
+        [(a, b, None) for a, b in rows], "follower_id long, followee_id long, created_at timestamp_ntz"
+    )
+    want = _exact_pagerank(sorted({(a, b) for a, b in e if a != b}))
+    n = len(want)
+    got = {r.user_id: r.score for r in graph.follower_pagerank(follows).collect()}
+    assert set(got) == set(want)
+    assert abs(sum(got.values()) - 1) < 1e-6
+    for v, x in want.items():
+        assert got[v] > 0
+        assert abs(got[v] - x) <= max(1e-4 * x, 1e-4 / n), v
+
+
 def test_pagerank_on_empty_graph(spark):
     empty = spark.createDataFrame([], "follower_id long, followee_id long, created_at timestamp_ntz")
     assert graph.follower_pagerank(empty).count() == 0
