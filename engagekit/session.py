@@ -14,6 +14,8 @@ import datetime as dt
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +64,49 @@ def checkpoint_dataframe(df: DataFrame) -> DataFrame:
     """Materialise df into the reliable checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark deletes the shuffle files of each query as soon
+    as the query ends, instead of when the JVM next collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+class Scratch:
+    """Intermediate tables of one run, written to the shared working folder.
+
+    ``keep`` writes a table as Parquet and returns it reread: the lineage is
+    cut, a lost executor costs nothing that was finished, and the shuffles
+    behind it are freed.  ``drop`` deletes a table that this object wrote and
+    that nothing will read again.  Tables that the returned result still reads
+    stay, as checkpoints do."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.folder = f"{work_dir(spark)}/engagekit-scratch/{job}-{uuid.uuid4().hex}"
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{len(self._tables)}"
+        with freed_shuffles(self.spark):
+            df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for table, path in self._tables:
+            if any(table is t for t in tables):
+                at = jvm.org.apache.hadoop.fs.Path(path)
+                at.getFileSystem(conf).delete(at, True)
