@@ -11,6 +11,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK = 1 << 16
 #: An odd multiplier, so that it has an inverse modulo 2**64.
@@ -129,3 +130,11 @@ def window_groups(values: np.ndarray, at: np.ndarray, size: int, anchor: int) ->
         text = np.searchsorted(at, c + begin, "right") - 1
         stretch = scramble((sums[end - 1 + size] - sums[begin]) * down[begin] + (x - begin).astype(np.uint64))
         yield text, c + begin - at[text], end - begin, runs[x], stretch
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python a thousand rows at a time instead of Spark's usual
+    ten thousand, as a text may be long.  A setting of the session's own stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(rows))

@@ -81,6 +81,7 @@ def fit_quality_model(
     Each class gets its own covariance, shrunk towards that of all classes
     together and towards its diagonal.  Only sums and sums of products leave
     the executors, whatever the number of documents."""
+    packed.short_batches(docs.sparkSession)
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label"))
     x = docs.select(F.col(id_col).alias("__id"), text_statistics(F.col(text_col)).alias("x")).join(marked, "__id")
     pairs = [(i, j) for i in range(N_STATISTICS) for j in range(i, N_STATISTICS)]

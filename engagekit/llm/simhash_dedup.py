@@ -166,6 +166,7 @@ def group_near_duplicates(
     and is linked like any other.  Rows without an id keep a null id; a group
     without any id has a null component.  Copies share a fingerprint and are
     compared once."""
+    packed.short_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "simhash")
     prints = scratch.keep(fingerprints(docs, id_col, text_col, length))
     firsts = scratch.keep(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))

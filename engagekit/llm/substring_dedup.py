@@ -31,6 +31,7 @@ def remove_repeated_passages(
     A null or empty text, or one with fewer words than a window, loses
     nothing.  A row without an id is returned as it is and compared with none.
     Rows that repeat an id and its text are one document: neither is earlier."""
+    packed.short_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "substring-dedup")
     texts = repeats.keyed(docs, id_col, text_col)
     half = max(1, size // 2)

@@ -102,6 +102,7 @@ def remove_repeated_strings(
     without an id is returned as it is.  Rows that repeat an id and its text
     are copies of one document at the same place: with ``keep_first`` neither
     is earlier, without it they count as two and go."""
+    packed.short_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "suffix-dedup")
     texts = repeats.keyed(docs, id_col, text_col)
     found = scratch.keep(repeats.stretches(texts, "byte", size, max(1, size * 8 // 25)))
