@@ -34,13 +34,14 @@ LARGEST_DISCOUNTED = 5
 LEAST_PAIR_COUNT = 2
 #: So many of the most frequent words and pairs are looked up where the text is read.
 FREQUENT = 1 << 18
-TOKENS_AT_ONCE = 1 << 20
+#: Bytes of text whose pairs are counted together.
+BLOCK = 1 << 20
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Blocks of texts as (first text, last, words, owner), each text closed by END."""
     data, at = packed.flat(column)
-    for i, j in packed.blocks(at, 6 * TOKENS_AT_ONCE):
+    for i, j in packed.blocks(at, BLOCK):
         part = packed.LOWER[data[at[i] : at[j]]]
         starts, ends, first = packed.words(part, at[i : j + 1] - at[i])
         words = np.insert(packed.span_hashes(packed.BYTE_VALUES[part], starts, ends), first[1:], END)

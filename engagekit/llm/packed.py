@@ -57,7 +57,7 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data and len(column) else np.empty(0, np.uint8)), at
 
 
-def blocks(at: np.ndarray, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def blocks(at: np.ndarray, limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together have at most ``limit`` bytes, or one text."""
     first, n = 0, len(at) - 1
     while first < n:
@@ -132,6 +132,18 @@ def window_groups(values: np.ndarray, at: np.ndarray, size: int, anchor: int) ->
         yield text, c + begin - at[text], end - begin, runs[x], stretch
 
 
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give linked items the same label, the least of theirs."""
+    while True:
+        x, y = label[a], label[b]
+        if (same := x == y).all():
+            return
+        a, b, x, y = a[~same], b[~same], x[~same], y[~same]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label[:] = label[label]
+
+
 def short_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Send texts to Python a thousand rows at a time instead of Spark's usual
     ten thousand, as a text may be long.  A setting of the session's own stays."""

@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, length: int) -> Da
         for batch in batches:
             data, at = packed.flat(batch.column("text"))
             out = np.zeros(len(at) - 1, np.uint64)
-            for i, j in packed.blocks(at, 1 << 20):
+            for i, j in packed.blocks(at):
                 hashes, text = _shingle_hashes(data[at[i] : at[j]], at[i : j + 1] - at[i], length)
                 if not len(hashes):
                     continue
@@ -59,18 +59,6 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, length: int) -> Da
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(hash_, "id long, fingerprint long")
 
 
-def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked items the same label, the least of theirs."""
-    while True:
-        x, y = label[a], label[b]
-        if (same := x == y).all():
-            return
-        a, b, x, y = a[~same], b[~same], x[~same], y[~same]
-        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
-        while (label[label] != label).any():
-            label[:] = label[label]
-
-
 def linked_in_trie(values: np.ndarray, exact: int, budget: int) -> np.ndarray:
     """Join a binary trie of 64-bit values with itself.
 
@@ -96,7 +84,7 @@ def linked_in_trie(values: np.ndarray, exact: int, budget: int) -> np.ndarray:
             near = (x != y) & (differ <= budget)
             if exact:
                 near &= (values[x] ^ values[y]) >> np.uint64(64 - exact) == 0
-            _join_labels(label, x[near], y[near])
+            packed.join_labels(label, x[near], y[near])
             a0, a1, b0, b1, wrong, depth = front[~single].T
         if not len(a0):
             continue
