@@ -64,6 +64,7 @@ def normalise(sentence: str) -> tuple[str, ...]:
 KNOWN = {normalise(text): name for name, text in SENTENCES.items()}
 #: What a known sentence can begin with, to follow one that is wrapped over lines.
 BEGINNINGS = {known[:n] for known in KNOWN for n in range(1, len(known) + 1)}
+FIRST_WORDS = {known[0] for known in KNOWN}
 
 
 def recognise(text: str) -> list[str]:
@@ -71,6 +72,10 @@ def recognise(text: str) -> list[str]:
     pieces = BREAK.split(text)
     found, i = [], 0
     while i < len(pieces):
+        first = WORD.search(pieces[i])
+        if not first or not (first[0].lower() in FIRST_WORDS or first[0].isdigit()):
+            i += 1
+            continue
         words, j, match = normalise(pieces[i]), i + 1, None
         while words in BEGINNINGS:
             if words in KNOWN:

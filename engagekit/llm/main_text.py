@@ -41,6 +41,7 @@ LABELLED = [
     (60, 0.0, 5, 0.0, 70, 0.0, 0, 0, 1), (45, 0.1, 60, 0.0, 30, 0.0, 0, 0, 1), (30, 0.0, 45, 0.1, 8, 0.5, 0, 0, 1), (7, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (12, 0.0, 60, 0.0, 45, 0.0, 0, 0, 1),
     (18, 0.0, 30, 0.0, 25, 0.0, 0, 0, 1), (100, 0.2, 0, 0.0, 0, 0.0, 0, 0, 1), (4, 0.0, 50, 0.0, 60, 0.0, 0, 0, 1), (25, 0.0, 6, 0.0, 3, 1.0, 0, 0, 1), (22, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1),
     (50, 0.9, 0, 0.0, 60, 0.0, 1, 0, 0), (45, 0.5, 70, 0.0, 5, 0.0, 1, 1, 0), (60, 1.0, 5, 0.0, 40, 0.0, 0, 0, 0), (90, 0.6, 80, 0.0, 10, 0.0, 1, 0, 0), (44, 0.95, 30, 0.0, 4, 0.0, 0, 1, 0),
+    (12, 0.5, 3, 1.0, 70, 0.0, 1, 0, 0), (9, 0.6, 0, 0.0, 55, 0.0, 1, 0, 0), (5, 0.5, 60, 0.0, 48, 0.0, 1, 1, 0), (14, 0.4, 20, 0.0, 80, 0.0, 1, 0, 0), (8, 0.45, 1, 1.0, 65, 0.0, 1, 0, 0),
     (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (5, 0.8, 30, 0.0, 6, 0.8, 0, 0, 0), (4, 0.0, 3, 1.0, 5, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 4, 0.0, 0, 0, 0),
     (3, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0), (8, 0.5, 2, 1.0, 3, 1.0, 0, 0, 0), (20, 0.9, 4, 1.0, 25, 0.8, 0, 0, 0), (30, 0.7, 20, 0.9, 5, 0.0, 0, 0, 0), (5, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0),
 ]
