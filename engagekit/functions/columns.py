@@ -26,18 +26,27 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
 
 
 def hour_label(ts: str | Column) -> Column:
-    """Two-digit hour of day, '00' to '23'."""
-    return F.date_format(col(ts), "HH")
+    """Two-digit hour of day, '00' to '23', as stored: the session's time zone
+    and its clock changes don't matter."""
+    return F.lpad(F.hour(col(ts)).cast("string"), 2, "0")
 
 
 def day_name(ts: str | Column) -> Column:
     """Full English weekday name, 'Monday' to 'Sunday'."""
-    return F.date_format(col(ts), "EEEE")
+    names = F.array(*map(F.lit, ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")))
+    return F.when(col(ts).isNotNull(), F.element_at(names, F.weekday(col(ts)) + 1))
 
 
 def month_label(ts: str | Column) -> Column:
     """Calendar month as 'yyyy-MM'."""
-    return F.date_format(col(ts), "yyyy-MM")
+    year, month = F.year(col(ts)).cast("string"), F.month(col(ts)).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The time at which the hour began, without time zone."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def month_index(ts: str | Column) -> Column:

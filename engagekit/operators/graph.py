@@ -9,11 +9,14 @@ pair instead of self-joining the edge table.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import dense_rank_by, month_label, top_k_per_group
+from engagekit.functions.components import connected_components
 from engagekit.functions.joins import copy_for_salts, hot_key_join, salt_hot_keys
 from engagekit.operators.measures import attach, in_degree, out_degree, user_pairs
 from engagekit.session import checkpoint_dataframe
@@ -355,61 +358,29 @@ def _salted_edges(edges: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return checkpoint_dataframe(salted.repartition(key, "__salt")), hot
 
 
-def follow_graph_components(follows: DataFrame, max_iterations: int = 200) -> DataFrame:
+def follow_graph_components(follows: DataFrame) -> DataFrame:
     """Weakly connected components of the follow graph, labelled by their
-    smallest account id, with their sizes.
-
-    Min-label propagation over the undirected edges: every round each
-    account takes the smallest label among itself and its neighbours, until
-    no label changes.  Rounds grow with the graph's diameter, not its size;
-    the label table is checkpointed every few rounds so the lineage stays
-    short and a lost executor recomputes at most a few rounds."""
-    e = follows.where(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull()).select(
-        F.col("follower_id").alias("a"), F.col("followee_id").alias("b")
-    )
-    und = (
-        e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    und, hot = _salted_edges(und, "a")
-    nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
-    labels = checkpoint_dataframe(nodes.select("node", F.col("node").alias("label")))
-    for i in range(max_iterations):
-        # Each account keeps its own label as "old" next to the labels its
-        # neighbours offer, so one aggregate yields the new label and whether
-        # it changed; no second join against the previous round is needed.
-        offered = und.join(copy_for_salts(labels.withColumnRenamed("node", "a"), "a", hot), ["a", "__salt"]).select(
-            F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("old")
-        )
-        new = (
-            labels.select("node", "label", F.col("label").alias("old"))
-            .unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        new = checkpoint_dataframe(new.select("node", "label", (F.col("label") < F.col("old")).alias("moved")))
-        changed = new.where(F.col("moved")).limit(1).count()
-        labels = new.drop("moved")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"
-    )
+    smallest account id, with their sizes.  An account that follows only
+    itself is a component of its own."""
+    e = follows.where(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull()).select("follower_id", "followee_id")
+    nodes = e.select(F.col("follower_id").alias("user_id")).unionByName(e.select(F.col("followee_id").alias("user_id"))).distinct()
+    linked = connected_components(e, "follower_id", "followee_id")
+    labels = nodes.join(linked, F.col("user_id") == F.col("node"), "left").select("user_id", F.coalesce("component", "user_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
 def follower_pagerank(
-    follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_iterations: int = 500,
+    follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of every account on the distinct follow edges (self-follows
     dropped): a follow passes score to the followee, accounts without
     outgoing edges spread theirs evenly, and scores sum to 1.
 
-    Power iteration stops once the L1 change of a round guarantees every
-    score is within ``tolerance / N`` of the fixed point (the error after a
-    round is at most change * d / (1 - d)).  The weighted edge table is
+    Power iteration goes on until no score changes by more than
+    ``tolerance * (1 - d) / N`` in a round.  Every account has at least
+    (1 - d) / N of its own, so each score is then settled relative to itself.  The weighted edge table is
     hash-partitioned on its source once, into ``spark.sql.shuffle.partitions``
     parts, and reused; each round shuffles only the partial sums per
     followee (combined map-side, so the celebrity's inflow is reduced before
@@ -449,9 +420,9 @@ def follower_pagerank(
         return spark.createDataFrame([], "user_id long, score double")
     ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)))
     dangling = stats[1] / n
-    stop = tolerance / n * (1.0 - damping) / damping
+    stop = tolerance * (1.0 - damping) / n
     cached: DataFrame | None = None
-    for i in range(1, max_iterations + 1):
+    for i in itertools.count(1):
         base = (1.0 - damping) / n + damping * dangling / n
         # One pass over ranks: each account row joined to its out-edges
         # emits itself (to carry its old score) and a share for each followee.
@@ -477,25 +448,27 @@ def follower_pagerank(
         new = merged.select("node", "has_out", score.alias("score"), F.abs(score - F.col("old")).alias("delta"))
         new = checkpoint_dataframe(new) if i % checkpoint_every == 0 else new.persist()
         change, dangling = new.agg(
-            F.coalesce(F.sum("delta"), F.lit(0.0)),
+            F.coalesce(F.max("delta"), F.lit(0.0)),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
         ).first()
         if cached is not None:
             cached.unpersist()
         cached = new if i % checkpoint_every else None
         ranks = new.drop("delta")
-        if change < stop:
+        if change <= stop:
             break
     weighted.unpersist()
     return ranks.select(F.col("node").alias("user_id"), "score")
 
 
-def follow_communities(follows: DataFrame, rounds: int = 10, checkpoint_every: int = 1) -> DataFrame:
+def follow_communities(follows: DataFrame) -> DataFrame:
     """Communities of densely connected accounts by label propagation over
     mutual follows (a one-way follow of a celebrity is not a tie): each
-    round every account takes the label most common among its mutual
-    contacts (ties to the smallest label), starting from its own id;
-    accounts without mutual contacts stay alone.  Label counts are partial aggregates per (account, label),
+    round every account takes the label most common among itself and its
+    mutual contacts (ties to the smallest label), starting from its own id;
+    accounts without mutual contacts stay alone.  Rounds go on until no label
+    changes.  Where labels only swap to and fro, each account settles on the
+    smaller of its two.  Label counts are partial aggregates per (account, label),
     so the celebrity's neighbourhood is reduced map-side.  Returns each
     account's community (a member id) and the community's size."""
     mutual = mutual_follows(follows).select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))
@@ -503,17 +476,27 @@ def follow_communities(follows: DataFrame, rounds: int = 10, checkpoint_every: i
     e = distinct_edges(follows, keep_self=True)
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     labels = checkpoint_dataframe(nodes.select("node", F.col("node").alias("label")))
-    for i in range(1, rounds + 1):
+    state = F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))
+    history = [(labels, labels.agg(state).first()[0])]
+    while True:
+        near = und.join(copy_for_salts(labels.withColumnRenamed("node", "a"), "a", hot), ["a", "__salt"])
         votes = (
-            und.join(copy_for_salts(labels.withColumnRenamed("node", "a"), "a", hot), ["a", "__salt"])
-            .groupBy(F.col("b").alias("node"), "label")
-            .agg(F.count(F.lit(1)).alias("votes"))
+            near.select(F.col("b").alias("node"), "label").unionByName(labels)
+            .groupBy("node", "label").agg(F.count(F.lit(1)).alias("votes"))
         )
         best = votes.groupBy("node").agg(F.max(F.struct("votes", (-F.col("label")).alias("neg"))).alias("w"))
         new = labels.join(best, "node", "left").select(
             "node", F.coalesce(-F.col("w.neg"), F.col("label")).alias("label")
         )
-        labels = checkpoint_dataframe(new) if i % checkpoint_every == 0 else new.persist()
+        labels = checkpoint_dataframe(new)
+        now = labels.agg(state).first()[0]
+        if now == history[-1][1]:
+            break
+        if len(history) > 1 and now == history[-2][1]:
+            other = history[-1][0].withColumnRenamed("label", "other")
+            labels = checkpoint_dataframe(labels.join(other, "node").select("node", F.least("label", "other").alias("label")))
+            break
+        history = [history[-1], (labels, now)]
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("community_id"), "community_size"

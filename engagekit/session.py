@@ -47,9 +47,12 @@ def work_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so that a rerun over
-    the same inputs finds its own progress and snapshots again."""
+    the same inputs finds its own progress and snapshots again, also from
+    another application.  It lies in the configured folder itself: the one
+    that Spark checkpoints to is new for each application."""
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/engagekit/{job}/{digest}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(shared or work_dir(spark)).rstrip('/')}/engagekit/{job}/{digest}"
 
 
 def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions import top_k_per_group
 from engagekit.operators.lifecycle import sessionize
+from engagekit.functions.columns import hour_start
 from engagekit.session import job_dir
 from engagekit.sources import read_table, table_path
 from engagekit.sources.schemas import COMMENTS, FOLLOWS, LIKES, PHOTOS, USERS
@@ -193,16 +194,16 @@ def hourly_engagement_stream(spark: SparkSession, folder: str, root: str) -> Dat
         acted = (
             likes.select("user_id", "created_at").unionByName(comments.select("user_id", "created_at"))
             .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-            .select(F.date_trunc("hour", "created_at").alias("window_start"), "user_id")
+            .select(hour_start("created_at").alias("window_start"), "user_id")
             .distinct()
             .withColumn(PART, _event_part("window_start"))
         )
         new_actors = unseen(acted, earlier_batches(spark, pairs, batch_id), ["window_start", "user_id"], prune_by=PART)
         write_batch(new_actors, pairs, batch_id, [PART])
         delta = (
-            likes.select(F.date_trunc("hour", "created_at").alias("window_start"), F.lit(1).alias("l"), F.lit(0).alias("c"))
+            likes.select(hour_start("created_at").alias("window_start"), F.lit(1).alias("l"), F.lit(0).alias("c"))
             .unionByName(
-                comments.select(F.date_trunc("hour", "created_at").alias("window_start"), F.lit(0).alias("l"), F.lit(1).alias("c"))
+                comments.select(hour_start("created_at").alias("window_start"), F.lit(0).alias("l"), F.lit(1).alias("c"))
             )
             .where(F.col("window_start").isNotNull())
             .groupBy("window_start")

@@ -41,8 +41,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     earlier attempt of the same batch."""
     rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
     if partition_by:
-        # One writer per partition value: one file per date and batch.
-        rows = rows.repartition(*partition_by)
+        # Few files for each partition value, yet many writers for a large one.
+        rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
     (
         rows
         .write.mode("overwrite")
@@ -68,8 +68,9 @@ def unseen(fresh: DataFrame, seen: DataFrame | None, keys: Sequence[str], prune_
         return fresh
     old = seen.select(*keys, *([prune_by] if prune_by and prune_by not in keys else []))
     if prune_by:
-        touched = fresh.select(F.col(prune_by).alias("__p")).distinct()
-        old = old.join(touched, old[prune_by].eqNullSafe(touched["__p"]), "left_semi")
+        # As literals, a handful of months reach the scan and prune its partitions.
+        touched = [r[0] for r in fresh.select(prune_by).distinct().collect()]
+        old = old.where(F.col(prune_by).isin([t for t in touched if t is not None]) | (F.col(prune_by).isNull() & F.lit(None in touched)))
     cond: Column | None = None
     for k in keys:
         c = fresh[k].eqNullSafe(old[k])

@@ -212,3 +212,32 @@ def test_hot_key_join_matches_plain_join(spark):
         got = rows(hot_key_join(big, small, "k", how), "k", "v", "name")
         want = rows(big.join(small, "k", how), "k", "v", "name")
         assert got == want
+
+
+def test_time_labels_ignore_the_session_zone(spark):
+    """02:30 does not exist in New York on 10 March 2024, yet was stored."""
+    from pyspark.sql import functions as F
+
+    from engagekit.functions.columns import day_name, hour_label, hour_start, month_label
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        t = spark.sql("SELECT * FROM VALUES (timestamp_ntz'2024-03-10 02:30:00'), (NULL) AS x(t)")
+        labels = t.select(hour_label("t"), day_name("t"), month_label("t"), hour_start("t").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(labels[0]) == ("02", "Sunday", "2024-03", "2024-03-10 02:00:00") and tuple(labels[1]) == (None,) * 4
+
+
+def test_communities_settle(spark):
+    """Made-up ties: a pair, a star around 10, and a ring of six."""
+    from engagekit.operators.graph import follow_communities, follow_graph_components
+
+    ties = [(1, 2), *[(10, i) for i in range(11, 16)], *[(20 + i, 20 + (i + 1) % 6) for i in range(6)]]
+    rows = [(a, b, None) for x, y in ties for a, b in ((x, y), (y, x))]
+    follows = spark.createDataFrame(rows, "follower_id long, followee_id long, created_at timestamp_ntz")
+    of = {r.user_id: r.community_id for r in follow_communities(follows).collect()}
+    assert of[1] == of[2] and len({of[i] for i in range(10, 16)}) == 1 and len(of) == 14
+    chain = spark.createDataFrame([(i, i + 1) for i in range(300)], "follower_id long, followee_id long")
+    assert {(r.component_id, r.component_size) for r in follow_graph_components(chain).collect()} == {(0, 301)}
