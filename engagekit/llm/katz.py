@@ -33,7 +33,7 @@ LARGEST_DISCOUNTED = 5
 #: Pairs seen less often are left to backoff.
 LEAST_PAIR_COUNT = 2
 #: So many of the most frequent words and pairs are looked up where the text is read.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 #: Bytes of text whose pairs are counted together.
 BLOCK = 1 << 20
 
@@ -189,7 +189,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), train.alias("train"))
     values, model = model_values(texts.where("train"), scratch, shards)
-    top = values.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "value", "base", "known").toPandas()
+    # Stored first, so that the executors find the most frequent ones and the driver gets only those.
+    top = scratch.keep(values.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "value", "base", "known")).toPandas()
     top_key = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(top_key)
     top_key, top_value = top_key[order], top[["value", "base", "known"]].to_numpy(float)[order]
@@ -209,7 +210,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 every = pa.ListArray.from_arrays(pa.array(np.arange(shards + 1, dtype=np.int32) * (j - i)), pa.concat_arrays([ids] * shards))
                 first = np.minimum(np.arange(shards + 1), 1)  # the sums go with the first shard
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(shards, dtype=np.int32)), every, _lists(key[order].view(np.int64), at), _lists(owner[order].astype(np.int32), at)]
+                    [pa.array(np.arange(shards, dtype=np.int32)), every, _lists(key[order].view(np.int64), at), _lists(owner[order].astype(np.int16), at)]
                     + [_lists(c.astype(float), first * (j - i)) for c in (*sums, tokens)],
                     ["shard", "ids", "keys", "owner", "value", "base", "known", "tokens"],
                 )
@@ -238,7 +239,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     names = ["id", "value", "base", "known", "tokens", "rows"]
     sent = texts.withColumn("id", F.col("id").cast("long")).select("id", "text").mapInArrow(
-        look_up, "shard int, ids array<long>, keys array<long>, owner array<int>, value array<double>, base array<double>, known array<double>, tokens array<double>"
+        look_up, "shard int, ids array<long>, keys array<long>, owner array<smallint>, value array<double>, base array<double>, known array<double>, tokens array<double>"
     )
     shard = F.expr(f"cast(cast(conv(hex(key), 16, 10) as decimal(20, 0)) % {shards} as int)")
     sums = sent.groupBy("shard").cogroup(values.select(shard.alias("shard"), "key", "value", "base", "known").groupBy("shard")).applyInArrow(

@@ -58,12 +58,13 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(at: np.ndarray, limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that together have at most ``limit`` bytes, or one text."""
+    """Ranges of up to 16,384 texts that together have at most ``limit`` bytes, or one text."""
     first, n = 0, len(at) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
-        yield first, min(last, n)
-        first = min(last, n)
+        last = min(last, first + (1 << 14), n)
+        yield first, last
+        first = last
 
 
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
