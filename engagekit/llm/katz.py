@@ -207,46 +207,56 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 key, owner = key[~hit], owner[~hit]
                 order, at = _by_shard(key, shards)
                 ids = batch.column("id").slice(i, j - i)
-                every = pa.ListArray.from_arrays(pa.array(np.arange(shards + 1, dtype=np.int32) * (j - i)), pa.concat_arrays([ids] * shards))
-                first = np.minimum(np.arange(shards + 1), 1)  # the sums go with the first shard
+                named = packed.scramble(ids.fill_null(0).to_numpy().view(np.uint64)).sum(keepdims=True)
+                block = np.full(shards, packed.scramble(words.sum(keepdims=True) + named)[0])
+                first = np.minimum(np.arange(shards + 1), 1) * (j - i)  # ids and sums go with the first shard
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(shards, dtype=np.int32)), every, _lists(key[order].view(np.int64), at), _lists(owner[order].astype(np.int16), at)]
-                    + [_lists(c.astype(float), first * (j - i)) for c in (*sums, tokens)],
-                    ["shard", "ids", "keys", "owner", "value", "base", "known", "tokens"],
+                    [pa.array(np.arange(shards, dtype=np.int32)), pa.array(block.view(np.int64)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), ids)]
+                    + [_lists(key[order].view(np.int64), at), _lists(owner[order].astype(np.int16), at)]
+                    + [_lists(c.astype(float), first) for c in (*sums, tokens)],
+                    ["shard", "block", "ids", "keys", "owner", "value", "base", "known", "tokens"],
                 )
 
     def add(rows: pa.Table, known: pa.Table) -> pa.Table:
         table = known.column("key").to_numpy().view(np.uint64)
         order = np.argsort(table)
         table, gains = table[order], np.column_stack([known.column(c).to_numpy() for c in ("value", "base", "known")])[order]
-        out = []
+        ids, sums = [], []
         for row in range(len(rows)):
             get = lambda c: rows.column(c)[row].values
-            ids, key, owner = get("ids"), get("keys").to_numpy().view(np.uint64), get("owner").to_numpy()
-            sums = np.zeros((len(ids), 5))
+            key, owner = get("keys").to_numpy().view(np.uint64), get("owner").to_numpy()
+            n = max(len(get("ids")), int(owner.max(initial=-1)) + 1)
+            part = np.zeros((n, 4))
             if len(table):
                 place = np.minimum(np.searchsorted(table, key), len(table) - 1)
                 hit = table[place] == key
                 for c in range(3):
-                    sums[:, c] = np.bincount(owner[hit], gains[place[hit], c], len(ids))
-            if len(get("tokens")):
-                for c, name in enumerate(("value", "base", "known", "tokens")):
-                    sums[:, c] += get(name).to_numpy()
-                sums[:, 4] = 1
-            some = sums.any(axis=1)
-            out.append(pa.table([ids.filter(pa.array(some)), *[pa.array(c) for c in sums[some].T]], names))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 5], names)
-
-    names = ["id", "value", "base", "known", "tokens", "rows"]
+                    part[:, c] = np.bincount(owner[hit], gains[place[hit], c], n)
+            if len(get("ids")):
+                part += np.column_stack([get(c).to_numpy() for c in names[1:]])
+            ids.append(get("ids"))
+            sums.append(part.ravel())
+        return pa.table([rows.column("block"), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.list_(pa.float64()))], ["block", "ids", "sums"])
+
+    def total(parts: pa.Table) -> pa.Table:
+        """Add up what all shards say about the texts of a block."""
+        ids = next(i.values for i in parts.column("ids") if len(i))
+        sums = np.zeros(4 * len(ids))
+        for part in parts.column("sums"):
+            sums[: len(part)] += part.values.to_numpy()
+        copies = sum(len(i) > 0 for i in parts.column("ids"))  # blocks that are equal share a name
+        return pa.table([ids, *[pa.array(c / copies) for c in sums.reshape(-1, 4).T]], names)
+
+    names = ["id", "value", "base", "known", "tokens"]
     sent = texts.withColumn("id", F.col("id").cast("long")).select("id", "text").mapInArrow(
-        look_up, "shard int, ids array<long>, keys array<long>, owner array<smallint>, value array<double>, base array<double>, known array<double>, tokens array<double>"
+        look_up, "shard int, block long, ids array<long>, keys array<long>, owner array<smallint>, value array<double>, base array<double>, known array<double>, tokens array<double>"
     )
     shard = F.expr(f"cast(cast(conv(hex(key), 16, 10) as decimal(20, 0)) % {shards} as int)")
     sums = sent.groupBy("shard").cogroup(values.select(shard.alias("shard"), "key", "value", "base", "known").groupBy("shard")).applyInArrow(
-        add, "id long, value double, base double, known double, tokens double, rows double"
+        add, "block long, ids array<long>, sums array<double>"
     )
-    mean = {c: F.sum(c) / F.sum("rows") for c in names[1:5]}
-    done = sums.groupBy("id").agg(*[m.alias(c) for c, m in mean.items()])
+    sums = sums.groupBy("block").applyInArrow(total, "id long, value double, base double, known double, tokens double")
+    done = sums.groupBy("id").agg(*[F.avg(c).alias(c) for c in names[1:]])
     unknown = F.col("tokens") - F.col("known")
     return scratch.keep(done.select(
         "id", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"), F.lit(model["total"]).cast("long").alias("train_tokens"),
