@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import audiences, content, graph, quality, users
 from engagekit.session import run_dir
-from engagekit.sources import TABLES, Network, read_table, table_path, write_snapshot
+from engagekit.sources import TABLES, Network, check_files, read_table, table_path, write_snapshot
 
 
 def _count_of(spark: SparkSession, name: str, path: str, label: str = "table_name") -> DataFrame:
@@ -28,11 +28,13 @@ def _count_of(spark: SparkSession, name: str, path: str, label: str = "table_nam
 
 
 def load_network(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Check all seven tables against their schemas, then write one typed
+    """Check every file of all seven tables against its schema, then write one typed
     snapshot per table under ``out_dir``.  Any mismatch fails the job
     before anything is written.  Returns (table_name, row_count) of the
     written snapshots."""
     frames = {name: read_table(spark, folder, name) for name in TABLES}
+    for name in TABLES:
+        check_files(spark, folder, name)
     for name, df in frames.items():
         write_snapshot(df, table_path(out_dir, name))
     return reduce(DataFrame.unionByName, [_count_of(spark, n, table_path(out_dir, n)) for n in TABLES])

@@ -3,6 +3,7 @@
 from engagekit.sources.network import (
     Network,
     SchemaMismatch,
+    check_files,
     check_schema,
     read_network,
     read_table,
@@ -17,6 +18,7 @@ __all__ = [
     "TABLES",
     "Network",
     "SchemaMismatch",
+    "check_files",
     "check_schema",
     "read_network",
     "read_table",

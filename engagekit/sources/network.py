@@ -10,8 +10,13 @@ scan by Catalyst.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.sources.schemas import SCHEMAS
@@ -42,6 +47,41 @@ def check_schema(name: str, df: DataFrame) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# How a Parquet footer names the declared column types.
+STORED_TYPES = {"bigint": ("int64",), "string": ("string", "large_string"), "timestamp_ntz": ("timestamp[ms]", "timestamp[us]", "timestamp[ns]")}
+
+
+def check_files(spark: SparkSession, folder: str, name: str) -> None:
+    """Raise SchemaMismatch if any file of a table lacks a declared column or
+    stores it with another type.
+
+    Spark takes the schema of a table from one of its files and fills a column
+    that another file lacks with NULLs, so each footer is read, on the
+    executors.  Only the first problems come back."""
+    declared = {f.name: STORED_TYPES[f.dataType.simpleString()] for f in SCHEMAS[name].fields}
+
+    def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                uri = quote(path, safe=":/")
+                if uri.startswith("file:/") and not uri.startswith("file://"):
+                    uri = uri.replace("file:/", "file:///", 1)
+                files, place = FileSystem.from_uri(uri)
+                have = {f.name.lower(): f.type for f in pq.read_schema(place, filesystem=files)}
+                for column, types in declared.items():
+                    got = have.get(column)
+                    stored = got.value_type if isinstance(got, pa.DictionaryType) else got
+                    if str(stored) not in types:
+                        found.append(f"{path}: " + (f"missing column {column}" if got is None else f"column {column} is {got}"))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["problem"])
+
+    files = spark.read.format("binaryFile").load(table_path(folder, name)).select("path")
+    found = [r.problem for r in files.mapInArrow(problems, "problem string").limit(5).collect()]
+    if found:
+        raise SchemaMismatch(f"table {name}: " + "; ".join(found))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
     """Read one network table; by default check it against its schema."""
     df = spark.read.parquet(table_path(folder, name))
