@@ -230,55 +230,46 @@ def hourly_engagement_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_user_engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Per account and ISO week (labelled by its Monday): likes and comments
     given, and received on the account's posts; each batch adds the counts
-    of its new rows to the weeks they belong to, late rows included."""
-    weekly = f"{root}/weekly"
-    authors = read_table(spark, folder, "photos").select(F.col("id").alias("photo_id"), F.col("user_id").alias("author"))
+    of its new rows to the weeks they belong to, late rows included.
+
+    What posts receive is stored per post and meets the authors only when it
+    is read, so a like counts even if it arrives before its post."""
+    given, received = f"{root}/given", f"{root}/received"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh_likes = _fresh_likes(spark, _split(batch, "like"), root, batch_id)
-        fresh_comments = _fresh_comments(spark, _split(batch, "comment"), root, batch_id)
-        likes = fresh_likes.select("user_id", "photo_id", "created_at", F.lit(1).alias("is_like"))
-        comments = fresh_comments.select("user_id", "photo_id", "created_at", F.lit(0).alias("is_like"))
+        likes = _fresh_likes(spark, _split(batch, "like"), root, batch_id)
+        comments = _fresh_comments(spark, _split(batch, "comment"), root, batch_id)
+        columns = ["user_id", "photo_id", "created_at"]
         rows = (
-            likes.unionByName(comments)
+            likes.select(*columns, F.lit(1).alias("likes"), F.lit(0).alias("comments"))
+            .unionByName(comments.select(*columns, F.lit(0).alias("likes"), F.lit(1).alias("comments")))
             .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
             .withColumn("week", F.to_date(F.date_trunc("week", "created_at")))
         )
-        given = rows.select(
-            "user_id", "week", F.col("is_like").alias("lg"), (1 - F.col("is_like")).alias("cg"),
-            F.lit(0).alias("lr"), F.lit(0).alias("cr"),
-        )
-        # Rolled up per (post, week) before meeting the authors, so the
-        # viral post reaches the join as one row per week.
-        per_post = rows.groupBy("photo_id", "week").agg(
-            F.sum("is_like").alias("lr"), F.sum(1 - F.col("is_like")).alias("cr")
-        )
-        received = per_post.join(authors, "photo_id", "inner").where(F.col("author").isNotNull()).select(
-            F.col("author").alias("user_id"), "week", F.lit(0).alias("lg"), F.lit(0).alias("cg"), "lr", "cr",
-        )
-        delta = given.unionByName(received).groupBy("user_id", "week").agg(
-            *[F.sum(c).alias(c) for c in ("lg", "cg", "lr", "cr")]
-        )
-        write_batch(delta, weekly, batch_id)
-        fresh_likes.unpersist()
-        fresh_comments.unpersist()
+        for key, path in (("user_id", given), ("photo_id", received)):
+            write_batch(rows.groupBy(key, "week").agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments")), path, batch_id)
+        likes.unpersist()
+        comments.unpersist()
 
     run_to_end(_events_stream(spark, folder, ("like", "comment")), on_batch, f"{root}/_checkpoint")
-    return (
-        spark.read.parquet(weekly)
-        .groupBy("user_id", "week")
-        .agg(
-            F.sum("lg").cast("long").alias("likes_given"),
-            F.sum("cg").cast("long").alias("comments_given"),
-            F.sum("lr").cast("long").alias("likes_received"),
-            F.sum("cr").cast("long").alias("comments_received"),
-        )
-        .where((F.col("likes_given") + F.col("comments_given") + F.col("likes_received") + F.col("comments_received")) > 0)
+    authors = read_table(spark, folder, "photos").where(F.col("user_id").isNotNull()).select(F.col("id").alias("photo_id"), "user_id")
+    per_post = spark.read.parquet(received).groupBy("photo_id", "week").agg(
+        F.sum("likes").alias("likes_received"), F.sum("comments").alias("comments_received")
+    )
+    none = F.lit(0).cast("long")
+    by_actor = spark.read.parquet(given).select(
+        "user_id", "week", F.col("likes").alias("likes_given"), F.col("comments").alias("comments_given"),
+        none.alias("likes_received"), none.alias("comments_received"),
+    )
+    by_author = per_post.join(authors, "photo_id").select(
+        "user_id", "week", none.alias("likes_given"), none.alias("comments_given"), "likes_received", "comments_received"
     )
+    counts = ["likes_given", "comments_given", "likes_received", "comments_received"]
+    return by_actor.unionByName(by_author).groupBy("user_id", "week").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def weekly_user_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
-    return weekly_user_engagement(spark, folder, job_dir(spark, "weekly_user_engagement", folder))
+    return weekly_user_engagement(spark, folder, job_dir(spark, "weekly_engagement", folder))
 
 
 # --- posts, likes and comments feeds -------------------------------------------

@@ -3,12 +3,14 @@ restart neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 
 from engagekit.operators import lifecycle
+from engagekit.sources import SCHEMAS
 from engagekit.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -75,6 +77,26 @@ def test_users_upsert_and_edge_merge_match_reference(spark, scratch_dir):
     assert_same_rows([tuple(r) for r in edges.collect()], expected)
 
 
+def test_weekly_counts_credit_a_post_that_arrives_late(spark, scratch_dir):
+    t = dt.datetime(2024, 3, 6, 12)
+
+    def add(table, rows):
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{table}.parquet")
+
+    def counts():
+        got = streams.weekly_user_engagement(spark, scratch_dir, os.path.join(scratch_dir, "job"))
+        return {(r.user_id, r.week): tuple(r)[2:] for r in got.collect()}
+
+    week = dt.date(2024, 3, 4)
+    add("likes", [(1, 50, t), (2, 50, t)])
+    add("comments", [(1, "made up", 1, 50, t)])
+    add("photos", [(51, 8, "u", t)])
+    assert counts() == {(1, week): (1, 1, 0, 0), (2, week): (1, 0, 0, 0)}
+    add("photos", [(50, 9, "u", t)])
+    add("likes", [(2, 50, t), (3, 50, t)])  # the first was sent before
+    assert counts() == {(1, week): (1, 1, 0, 0), (2, week): (1, 0, 0, 0), (3, week): (1, 0, 0, 0), (9, week): (0, 0, 3, 1)}
+
+
 STREAM_CASES = [
     (streams.likes_stream_ingest_job, streams.LIKES_STREAM_INGEST_SQL),
     (streams.photo_like_counts_stream_job, streams.PHOTO_LIKE_COUNTS_STREAM_SQL),
