@@ -50,6 +50,7 @@ def test_churn_model_beats_chance_on_held_out_month(spark):
     assert learned.churn_holdout_auc(n.users, n.photos, n.likes, n.comments, n.follows) > 0.6
     scores = jobs.churn_prediction_job(spark, data_dir("sf0.01"))
     assert scores.where((F.col("churn_risk") < 0) | (F.col("churn_risk") > 1)).count() == 0
+    assert scores.count() == n.users.where("id IS NOT NULL").select("id").distinct().count()
 
 
 def test_forecast_beats_flat_mean_on_held_out_days(spark):
