@@ -7,6 +7,7 @@
 * ``graph``     -- follow counts, reciprocity, reach, PageRank, components.
 * ``audiences`` -- tag interests, influencers and segments.
 * ``lifecycle`` -- daily activity, acquisition, retention, sessions.
+* ``campaigns`` -- follows and likes won, reach plans, win-back lists.
 * ``approx``    -- sketch-based dashboards.
 * ``measures``  -- the shared per-user and per-post counts.
 """

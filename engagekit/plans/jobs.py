@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagekit.operators import approx, audiences, content, graph, learned, lifecycle, quality, users
+from engagekit.operators import approx, audiences, campaigns, content, graph, learned, lifecycle, quality, users
 from engagekit.sources import read_table
 
 
@@ -311,3 +311,29 @@ def photo_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashtag_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
     return learned.hashtag_suggestions(*_read(spark, folder, "photos", "photo_tags", "tags", "likes"))
+
+
+# --- campaign planning ----------------------------------------------------------
+
+def user_engagement_shares_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.user_engagement_shares(*_read(spark, folder, "users", "likes", "comments", "shares"))
+
+
+def post_follow_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.post_follow_attribution(*_read(spark, folder, "photos", "likes", "comments", "follows"))
+
+
+def share_driven_likes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.share_driven_likes(*_read(spark, folder, "likes", "shares", "follows"))
+
+
+def demographic_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.demographic_engagement(*_read(spark, folder, "profiles", "photos", "likes", "comments"))
+
+
+def influencer_reach_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.influencer_reach_plan(*_read(spark, folder, "users", "follows"))
+
+
+def win_back_campaign_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.win_back_campaign(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))

@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from engagekit.sources.schemas import SCHEMAS
+from engagekit.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -35,7 +35,7 @@ def check_schema(name: str, df: DataFrame) -> None:
     ``name`` with its declared type.  Extra columns are allowed."""
     have = {f.name.lower(): f.dataType for f in df.schema.fields}
     problems = []
-    for field in SCHEMAS[name].fields:
+    for field in (SCHEMAS | OPTIONAL_SCHEMAS)[name].fields:
         got = have.get(field.name)
         if got is None:
             problems.append(f"missing column {field.name}")

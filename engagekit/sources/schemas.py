@@ -22,6 +22,8 @@ COMMENTS = _schema(
 TAGS = _schema(("id", LONG), ("tag_name", STRING), ("created_at", TS))
 PHOTO_TAGS = _schema(("photo_id", LONG), ("tag_id", LONG))
 FOLLOWS = _schema(("follower_id", LONG), ("followee_id", LONG), ("created_at", TS))
+SHARES = _schema(("user_id", LONG), ("photo_id", LONG), ("created_at", TS))
+PROFILES = _schema(("user_id", LONG), ("birth_date", T.DateType()), ("gender", STRING), ("location", STRING))
 
 # Table name -> declared schema, in the order reports list the tables.
 SCHEMAS: dict[str, T.StructType] = {
@@ -34,6 +36,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "follows": FOLLOWS,
 }
 
+# Feeds that not every network delivers; only the analyses that need them read them.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {"shares": SHARES, "profiles": PROFILES}
+
 # Table name -> the columns that identify a row.
 KEYS: dict[str, tuple[str, ...]] = {
     "users": ("id",),

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("users", "photos", "likes", "comments", "tags", "photo_tags", "follows")
+TABLES = ("users", "photos", "likes", "comments", "tags", "photo_tags", "follows", "shares", "profiles")
 
 
 def data_dir(name: str) -> str:

@@ -78,13 +78,14 @@ def test_bot_flags_made_up_burst(spark):
 
 def test_recommendations_exclude_liked_and_find_held_out(spark):
     path = data_dir("sf0.01")
-    likes = spark.read.parquet(path + "/likes.parquet").dropDuplicates(["user_id", "photo_id"])
+    far = 2**40  # ids need more than 32 bits
+    likes = spark.read.parquet(path + "/likes.parquet").dropDuplicates(["user_id", "photo_id"]).withColumn("photo_id", F.col("photo_id") + far)
     held = likes.where(F.xxhash64("user_id", "photo_id") % 10 == 0)
     train = likes.join(held, ["user_id", "photo_id"], "left_anti")
-    photos = spark.read.parquet(path + "/photos.parquet")
+    photos = spark.read.parquet(path + "/photos.parquet").withColumn("id", F.col("id") + far)
     follows = spark.read.parquet(path + "/follows.parquet")
     recs = learned.photo_recommendations(train, photos, follows)
-    assert recs.groupBy("user_id").count().where(F.col("count") > 10).count() == 0
+    assert recs.groupBy("user_id").count().where(F.col("count") != 10).count() == 0
     assert recs.join(train, ["user_id", "photo_id"]).count() == 0
     hits = recs.join(held, ["user_id", "photo_id"]).count()
     users = recs.select("user_id").distinct().count()

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from engagekit.operators import audiences, content, graph, lifecycle, quality, users
+from engagekit.operators import audiences, campaigns, content, graph, lifecycle, quality, users
 from engagekit.plans import jobs
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -65,6 +65,11 @@ CASES = [
     (jobs.signup_acquisition_monthly_job, lifecycle.SIGNUP_ACQUISITION_MONTHLY_SQL),
     (jobs.retention_cohorts_job, lifecycle.RETENTION_COHORTS_SQL),
     (jobs.engagement_by_account_age_job, lifecycle.ENGAGEMENT_BY_ACCOUNT_AGE_SQL),
+    (jobs.user_engagement_shares_job, campaigns.USER_ENGAGEMENT_SHARES_SQL),
+    (jobs.post_follow_attribution_job, campaigns.POST_FOLLOW_ATTRIBUTION_SQL),
+    (jobs.share_driven_likes_job, campaigns.SHARE_DRIVEN_LIKES_SQL),
+    (jobs.demographic_engagement_job, campaigns.DEMOGRAPHIC_ENGAGEMENT_SQL),
+    (jobs.win_back_campaign_job, campaigns.WIN_BACK_CAMPAIGN_SQL),
 ]
 
 
