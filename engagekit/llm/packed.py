@@ -57,7 +57,7 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data and len(column) else np.empty(0, np.uint8)), at
 
 
-def blocks(at: np.ndarray, limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
+def blocks(at: np.ndarray, limit: int = 1 << 17) -> Iterator[tuple[int, int]]:
     """Ranges of up to 16,384 texts that together have at most ``limit`` bytes, or one text."""
     first, n = 0, len(at) - 1
     while first < n:

@@ -15,7 +15,7 @@ from engagekit.llm import packed
 from engagekit.session import Scratch
 
 #: Pairs of trie nodes that are split at once; the rest wait on a stack.
-FRONT = 1 << 18
+FRONT = 1 << 15
 
 
 def _shingle_hashes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
