@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +19,22 @@ from pyspark.sql import functions as F
 from engagekit.llm import packed
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*(?:>|$)|<[a-zA-Z][^>]*$""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is never text of the page.
 SKIPPED = {"head", "script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "button", "title", "form"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ASIDE = {"nav", "aside", "footer", "menu", "dialog", "header"}
-#: Words in class, id and role names that mark a part beside the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|widget"
-    r"|complementary|contentinfo|footer|header|masthead|comments?|respond|replies|reply|disqus|related|recommended|share|sharing|social|login|search|pagination|pager|toolbar|skip)(?:$|[\s_-])", re.I)
+#: Words that name a part beside the article in a class, id or role.
+ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|widget"
+    r"|complementary|contentinfo|footer|header|masthead|share|sharing|social|login|search|pagination|pager|toolbar|skip")
+#: Words for parts that can hold articles of their own.
+REPLY_WORD = re.compile(r"comments?|respond|replies|reply|disqus|related|recommended")
+#: Words that can stand beside those in a name and leave its meaning: site-footer, but not has-sidebar.
+HEADED = {"post", "posts", "entry", "article", "articles", "section", "block", "item", "items"}
+PLAIN_WORDS = HEADED | {"site", "main", "primary", "secondary", "global", "box", "bar", "area", "container", "wrapper", "wrap", "inner", "list", "link", "links", "button", "buttons", "icons", "form"}
 
 #: Labelled blocks: words, linked share, words and linked share of the block before and of the
 #: one behind, 1 if in a part beside the article, 1 if in an article element, and 1 for main text.
@@ -74,19 +80,40 @@ def tree() -> tuple | int:
     return grow(LABELLED)
 
 
+@dataclass(slots=True)
+class Named:
+    """A part that stands beside the article by its name only."""
+
+    replies: bool
+    holds_article: bool = False
+
+
+@lru_cache(1 << 14)
+def kind_of_name(name: str) -> str:
+    """What a whole class, id or role says: "aside", "replies" or nothing."""
+    words = [w for w in re.split("[-_]+", name.lower()) if w and not w[0].isdigit()]
+    kinds = {"replies" if REPLY_WORD.fullmatch(w) else "aside" if ASIDE_WORD.fullmatch(w) else "" if w in PLAIN_WORDS else "other" for w in words}
+    if "other" in kinds or "header" in words and not HEADED.isdisjoint(words):  # the header of a post has its title
+        return ""
+    return max(kinds, default="")
+
+
 def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """The text blocks of a page: text, words, share of linked words, and
-    whether it stands beside or in an article."""
+    whether it stands beside or in an article.
+
+    A name alone doesn't put an article, or what is around one, beside the text.
+    Only comments and further reading do so with articles of their own, if the
+    page has another."""
     found, text, linked = [], [], []
-    stack: list[tuple[str, int, int]] = []
+    stack: list[tuple[str, int, int, tuple[Named, ...]]] = []
     in_link, at = 0, 0
 
     def flush() -> None:
         words = "".join(text).split()
         if words:
             share = min(1.0, len("".join(linked).split()) / len(words))
-            aside, article = stack[-1][1:] if stack else (0, 0)
-            found.append((" ".join(words), len(words), share, aside, article))
+            found.append((" ".join(words), len(words), share, *(stack[-1][1:] if stack else (0, 0, ()))))
         text.clear()
         linked.clear()
 
@@ -126,16 +153,26 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             continue
         if name in ("p", "li", "td", "tr", "dt", "dd") and stack and stack[-1][0] == name:
             stack.pop()
-        aside, article = stack[-1][1:] if stack else (0, 0)
-        names = " ".join("".join(x) for x in NAMES.findall(m[3]))
-        beside = name in ASIDE and not (name == "header" and article) or name not in ("html", "body", "main") and (ASIDE_NAMES.search(names) or HIDDEN.search(m[3]))
-        if name not in INLINE or beside:
+        aside, article, named = stack[-1][1:] if stack else (0, 0, ())
+        beside, kind = name in ASIDE and not (name == "header" and article), ""
+        if m[3] and name not in ("html", "body", "main"):
+            has = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[3])}
+            beside = beside or has.get("hidden", "false").lower() != "false" or bool(NOT_SHOWN.search(has.get("style", "")))
+            kind = max(map(kind_of_name, " ".join(has.get(k, "") for k in ("class", "id", "role")).split()), default="")
+            kind = kind or ("aside" if has.get("aria-hidden", "").lower() == "true" else "")
+        if kind:
+            named = (*named, Named(kind == "replies"))
+        if name in ("article", "main") and not any(s[0] == "article" for s in stack):
+            for part in named:
+                part.holds_article = True
+        if name not in INLINE or beside or kind:
             if name in INLINE:
                 flush()
-            stack.append((name, int(bool(aside or beside)), int(article or name in ("article", "main"))))
+            stack.append((name, int(aside or beside), int(article or name in ("article", "main")), named))
     add(page[at:])
     flush()
-    return found
+    another = any(article and not aside and not any(part.replies for part in named) for *_, aside, article, named in found)
+    return [(*b[:3], int(b[3] or any(not part.holds_article or part.replies and another for part in b[5])), b[4]) for b in found]
 
 
 def extract(page: str | None) -> str:

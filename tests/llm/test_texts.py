@@ -113,6 +113,23 @@ def test_page_text():
     assert extract(None) == extract("") == extract("<") == extract("<!-- open <p>text") == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="overflow-hidden">', '<div style="overflow:hidden">', '<div class="content has-sidebar">', '<div class="comments-open">', '<div class="sidebar"><article>',
+    '<article class="post category-social">', '<article class="social">', '<div class="comments"><article>', '<div data-state="hidden">', '<div class="widget"><main>',
+])
+def test_page_text_in_wrappers(wrapper):
+    # Invented pages.
+    text = "The river rose by two metres during the night and flooded the lower streets of the town.\nBy noon most of the water had gone, and people began to clean their houses."
+    inner = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    assert extract(f"<body>{wrapper}{inner}</body>") == text
+
+
+@pytest.mark.parametrize("part", ['class="sidebar"', 'class="x site-footer"', "hidden", 'style="color:red; display: none"', 'id="comments"', 'class="post-comments"', 'class="ad-2"'])
+def test_page_text_without_named_parts(part):
+    # An invented page.
+    assert extract(f"<article><p>The river rose by two metres during the night.</p></article><div {part}><p>Read what others said about the river today.</p></div>") == "The river rose by two metres during the night."
+
+
 def test_licences():
     bsd = " ".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
     wrapped = SENTENCES["mit-grant"].replace(" software ", "\n * software ") + "\n *\n * " + SENTENCES["mit-condition"]
