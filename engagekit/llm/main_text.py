@@ -22,7 +22,18 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is never text of the page.
-SKIPPED = {"head", "script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "button", "title", "form"}
+SKIPPED = {"script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "button", "title"}
+#: What a form has besides text.
+LABELS = {"label", "legend", "output", "datalist"}
+#: Start and end tags of elements whose end is looked up.
+PAIRED = re.compile(
+    rf"""<!--.*?(?:-->|$)|<script(?=[\s/>]).*?(?:</script\s*>|$)|<(/?)({"|".join(sorted((SKIPPED | LABELS | {"form"}) - {"script"}))})(?=[\s/>])((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I)
+SCRIPT_END = re.compile(r"</script\s*>", re.I)
+#: Tags that end a skipped element without an end tag of its own.
+EDGE = re.compile(
+    r"</?(?:address|article|aside|blockquote|body|center|dd|details|div|dl|dt|fieldset|figure|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|tbody|td|th|tr|ul)(?=[\s/>])", re.I)
+#: A slash that closes an element at once, not the end of an unquoted value.
+CLOSED = re.compile(r"""(?:^|[\s"'])/\s*$|^[^=]*/\s*$""")
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ASIDE = {"nav", "aside", "footer", "menu", "dialog", "header"}
@@ -82,10 +93,28 @@ def tree() -> tuple | int:
 
 @dataclass(slots=True)
 class Named:
-    """A part that stands beside the article by its name only."""
+    """A part that stands beside the article by its name only, or as a form."""
 
     replies: bool
     holds_article: bool = False
+    words: int = 0
+
+
+def ends(page: str) -> dict[int, int]:
+    """Where skipped elements, labels and forms end, by the end of their start
+    tag; without those that have no end tag."""
+    found: dict[int, int] = {}
+    open_: dict[str, list[int]] = {}
+    for m in PAIRED.finditer(page):
+        name = (m[2] or "").lower()
+        if not name:
+            continue
+        if not m[1]:
+            if name == "form" or not CLOSED.search(m[3]):
+                open_.setdefault(name, []).append(m.end())
+        elif open_.get(name):
+            found[open_[name].pop()] = m.end()
+    return found
 
 
 @lru_cache(1 << 14)
@@ -104,16 +133,21 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
 
     A name alone doesn't put an article, or what is around one, beside the text.
     Only comments and further reading do so with articles of their own, if the
-    page has another."""
+    page has another.  A form stands beside the text unless it holds an article
+    or at least half of the page's words, as one around the whole page does."""
     found, text, linked = [], [], []
     stack: list[tuple[str, int, int, tuple[Named, ...]]] = []
     in_link, at = 0, 0
+    end_of = ends(page)
+    forms: list[Named] = []
 
     def flush() -> None:
         words = "".join(text).split()
         if words:
             share = min(1.0, len("".join(linked).split()) / len(words))
             found.append((" ".join(words), len(words), share, *(stack[-1][1:] if stack else (0, 0, ()))))
+            for part in found[-1][5]:
+                part.words += len(words)
         text.clear()
         linked.clear()
 
@@ -138,10 +172,16 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
                 while stack.pop()[0] != name:
                     pass
             continue
-        if name in SKIPPED:
+        if name in SKIPPED or name in LABELS and any(s[0] == "form" for s in stack):
             flush() if name not in INLINE else None
-            end = re.compile(rf"</{re.escape(name)}\s*>" if name != "head" else r"</head\s*>|(?=<body\b)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if name == "script" and not CLOSED.search(m[3]):
+                end = SCRIPT_END.search(page, at)
+                at = end.end() if end else len(page)
+            elif at in end_of:
+                at = end_of[at]
+            elif not CLOSED.search(m[3]):
+                end = EDGE.search(page, at)
+                at = end.start() if end else len(page)
             continue
         if name == "br":
             add(" ")
@@ -151,7 +191,7 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             flush()
         if name in VOID:
             continue
-        if name in ("p", "li", "td", "tr", "dt", "dd") and stack and stack[-1][0] == name:
+        if name in ("p", "li", "td", "tr", "dt", "dd") and stack and stack[-1][0] == name or stack and stack[-1][0] == "p" and EDGE.match(m[0]):
             stack.pop()
         aside, article, named = stack[-1][1:] if stack else (0, 0, ())
         beside, kind = name in ASIDE and not (name == "header" and article), ""
@@ -160,6 +200,9 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             beside = beside or has.get("hidden", "false").lower() != "false" or bool(NOT_SHOWN.search(has.get("style", "")))
             kind = max(map(kind_of_name, " ".join(has.get(k, "") for k in ("class", "id", "role")).split()), default="")
             kind = kind or ("aside" if has.get("aria-hidden", "").lower() == "true" else "")
+        if name == "form" and at in end_of:
+            forms.append(Named(False))
+            named = (*named, forms[-1])
         if kind:
             named = (*named, Named(kind == "replies"))
         if name in ("article", "main") and not any(s[0] == "article" for s in stack):
@@ -171,6 +214,9 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             stack.append((name, int(aside or beside), int(article or name in ("article", "main")), named))
     add(page[at:])
     flush()
+    total = sum(b[1] for b in found)
+    for form in forms:
+        form.holds_article = form.holds_article or 2 * form.words >= total
     another = any(article and not aside and not any(part.replies for part in named) for *_, aside, article, named in found)
     return [(*b[:3], int(b[3] or any(not part.holds_article or part.replies and another for part in b[5])), b[4]) for b in found]
 

@@ -130,6 +130,18 @@ def test_page_text_without_named_parts(part):
     assert extract(f"<article><p>The river rose by two metres during the night.</p></article><div {part}><p>Read what others said about the river today.</p></div>") == "The river rose by two metres during the night."
 
 
+@pytest.mark.parametrize("page", [
+    "<body><svg class='icon' viewBox='0 0 1 1' />{}</body>", "<svg/>{}<svg><path d='M0'/></svg>", "<div><button>Go</div>{}<p><button><b>Send</b></button></p>",
+    "<div><select><option>One<option>Two</div>{}", "<div><form action=/find><input name=q></div>{}", "<html><head><meta charset=utf-8><title>River</title><link href=a>{}",
+    "<body><form id=page><input type=hidden><div><label>Find</label><select><option>All</select></div><div>{}</div></form></body>",
+    "<form><nav><a href=1>Home</a></nav><article>{}</article><button>Send</button></form>", "<iframe src=a>{}", "<!-- <svg> --><script>a = '<svg>'</script>{}<svg></svg>",
+])
+def test_page_text_behind_open_elements(page):
+    # Invented pages.
+    text = ["The river rose by two metres during the night and flooded the lower streets of the town.", "By noon most of the water had gone, and people began to clean their houses."]
+    assert extract(page.format("".join(f"<p>{line}</p>" for line in text))) == "\n".join(text)
+
+
 def test_licences():
     bsd = " ".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
     wrapped = SENTENCES["mit-grant"].replace(" software ", "\n * software ") + "\n *\n * " + SENTENCES["mit-condition"]
