@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.decontaminate import find_benchmark_passages, without_benchmark_passages
 from engagekit.llm.katz import good_turing, score_texts
-from engagekit.llm.licences import SENTENCES, apply_rules, recognise
+from engagekit.llm.licences import NAMES, SENTENCES, apply_rules, recognise
 from engagekit.llm.main_text import extract
 from engagekit.llm.mixture import mix_sources, word_count
 from engagekit.llm.quality import fit_quality_model, keep_good_documents, quality_score
@@ -147,3 +147,30 @@ def test_licences():
     wrapped = SENTENCES["mit-grant"].replace(" software ", "\n * software ") + "\n *\n * " + SENTENCES["mit-condition"]
     assert apply_rules(recognise(f"Some words. {SENTENCES['gpl3-notice']}\n{wrapped}\n{bsd}")) == ["GPL-3.0-only", "MIT", "BSD-2-Clause"]
     assert apply_rules(recognise(SENTENCES["bsd-source"])) == [] and recognise("") == []
+
+
+@pytest.mark.parametrize("text, found", [
+    ("This project is licensed under the MIT License.", ["MIT"]), ("## Licence\n\nMIT License - see LICENSE\n\nReleased under the MIT licence, see there.", ["MIT"]),
+    ("This project is not licensed under the MIT License.", []), ("He left MIT\nMIT\nfor good.", []), ("  \"license\": \"ISC\",\n", ["ISC"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("It is distributed under the GNU Affero General Public License v3.0.", ["AGPL-3.0-only"]), ("The code is available under the GPL, version 2 or later.", ["GPL-2.0-or-later"]),
+    (SENTENCES["isc-grant"], ["ISC"]), (SENTENCES["unlicense-release"], ["Unlicense"]), (SENTENCES["0bsd-grant"], ["0BSD"]), (SENTENCES["zlib-grant"], ["Zlib"]),
+    ("To the extent possible under law, Ann Lee has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]), ("CC0 1.0 Universal\n\nStatement", ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]), ("Text is available under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+    ("# SPDX-License-Identifier: GPL-2.0+\n", ["GPL-2.0-or-later"]), ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["MIT", "Apache-2.0"]),
+    ("Licensed under either of\n\n * Apache License, Version 2.0, (LICENSE-APACHE or there)\n * MIT license (LICENSE-MIT or there)\n\nat your option.", ["Apache-2.0", "MIT"]),
+    ("   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n" + " ".join(SENTENCES[k] for k in ("apache-apply", "apache-header", "apache-copy")), ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright\n GNU GENERAL PUBLIC LICENSE\n" + SENTENCES["gnu-apply"] + " Programs\n" + SENTENCES["gpl-free"], ["GPL-3.0-only"]),
+    ("MIT License\n\nCopyright (c) 2020 Ann Lee\n\n" + SENTENCES["mit-grant"] + "\n\n" + SENTENCES["mit-condition"], ["MIT"]),
+    *[("\n".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")) + f"\n3. Neither the name of {owner} nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission.", ["BSD-3-Clause"])
+      for owner in ("Google Inc.", "the University of California, Berkeley,")],
+])
+def test_licence_texts_and_notices(text, found):
+    # Public texts and invented notices.
+    assert apply_rules(recognise(text)) == found
+
+
+def test_every_licence_by_identifier():
+    for name in NAMES:
+        assert apply_rules(recognise(f"x\n# SPDX-License-Identifier: {name}\n")) == [name]
