@@ -95,6 +95,18 @@ def test_recommendations_exclude_liked_and_find_held_out(spark):
     assert users > 0 and hits > 2 * random_hits
 
 
+def test_recommendations_for_an_account_that_liked_the_best(spark):
+    # Made-up posts: author 1 wrote 1-40, author 2 wrote 41-1240; account 9 liked all but the last few of both.
+    t0 = dt.datetime(2024, 1, 1)
+    photos = spark.createDataFrame([(p, 1 if p <= 40 else 2, "u", t0) for p in range(1, 1241)], SCHEMAS["photos"])
+    likes = [(9, p, t0) for p in range(1, 1241) if not (35 < p <= 40 or p > 1232)] + [(8, p, t0) for p in range(1, 1241)] + [(7, 1, t0)]
+    follows = spark.createDataFrame([(7, 1, t0)], SCHEMAS["follows"])
+    got = learned.photo_recommendations(spark.createDataFrame(likes, SCHEMAS["likes"]), photos, follows, authors=1).collect()
+    lists = {u: [r.photo_id for r in sorted(got, key=lambda r: r["rank"]) if r.user_id == u] for u in (7, 8, 9)}
+    assert lists[9] == [*range(1233, 1241), 36, 37]
+    assert lists[8] == [] and lists[7] == list(range(2, 12))
+
+
 def test_hashtag_suggestions_follow_author_habit(spark):
     t0 = dt.datetime(2024, 1, 1)
     # Made-up posts: author 1 tagged posts 1-3 with 'sun'; post 4 by author 1 is untagged.
