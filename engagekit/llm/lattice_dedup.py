@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.components import connected_components
+from engagekit.functions.joins import hot_key_join
 from engagekit.llm import packed
 from engagekit.session import Scratch
 
@@ -115,7 +116,7 @@ def link_near_vectors(
     every = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), v.alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     sound = F.col("label").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x)) & (norm > 0) & (norm < float("inf"))
-    kept = scratch.keep(every.where(sound).groupBy("label", "v").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.collect_list("id").alias("ids")))
+    kept = scratch.keep(every.where(sound).groupBy("label", "v").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
 
     def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,10 +166,17 @@ def link_near_vectors(
     found = scratch.keep(together.mapInArrow(compare, "id long, links long, root long"))
     components = connected_components(found.where(F.col("links") >= 0), "id", "root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    answer = kept.select("ids", "copies", F.col("first").alias("id")).join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left")
-    answer = answer.select(
-        F.explode("ids").alias("id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", F.col("id")).alias("component")
-    )
+    answer = kept.withColumnRenamed("first", "id").join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left")
+    answer = scratch.keep(answer.select(
+        "id", "copies", F.when(F.col("copies") > 1, F.col("v")).alias("v"), "label",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", F.col("id")).alias("component"),
+    ))
+    # Copies look up the answer of their vector; it is the same for all of them.
+    key = F.xxhash64("label", "v").alias("key")
+    shared = answer.where("copies > 1").select(key, F.col("label").alias("its_label"), F.col("v").alias("its_v"), "links", "component")
+    copies = hot_key_join(every.where(sound).select("id", "label", "v", key), shared, "key").where((F.col("label") == F.col("its_label")) & (F.col("v") == F.col("its_v")))
+    columns = ["id", "links", "component"]
+    answer = answer.where("copies = 1").select(columns).unionByName(copies.select(columns))
     alone = every.where(~F.coalesce(sound, F.lit(False))).select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component"))
     return answer.unionByName(alone)
 

@@ -67,3 +67,12 @@ def test_vector_links(spark):
     assert 0 <= missed <= 0.02 * links.sum()
     assert sum(found[i].component != sound[label[k]][0] for k, (i, _, _) in enumerate(sound)) <= 2
     assert all(found[i].links == 0 and found[i].component == i for i in [*range(300, 306), 400])
+
+
+def test_many_equal_vectors_share_no_row(spark):
+    rows = [(i, [1.0, 2.0, 3.0] if i % 3 else [float(i), 1.0, -5.0], 1) for i in range(1, 3001)] + [(4000, [1.0, 2.0, 3.0], 2)]
+    found = link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), least=0.999999)
+    assert "ids#" not in found._jdf.queryExecution().toString()  # no column holds all ids of a vector
+    got = {r.id: (r.links, r.component) for r in found.collect()}
+    assert len(got) == 3001 and got[4000] == (0, 4000)
+    assert all(got[i] == (1999, 1) for i in range(1, 3001) if i % 3)
