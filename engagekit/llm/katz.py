@@ -30,8 +30,6 @@ from engagekit.session import Scratch
 END = np.uint64(0x5DEECE66D1234567)
 #: Counts above this are taken as they are; lower ones are discounted.
 LARGEST_DISCOUNTED = 5
-#: Pairs seen less often are left to backoff.
-LEAST_PAIR_COUNT = 2
 #: So many of the most frequent words and pairs are looked up where the text is read.
 FREQUENT = 1 << 17
 #: Bytes of text whose pairs are counted together.
@@ -78,10 +76,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def pair_counts(texts: DataFrame, shards: int) -> DataFrame:
-    """Counts of all pairs of neighbouring words, one row for each part of a
-    shard: arrays ``before``, ``word``, ``pair`` (their key) and ``n`` of the
-    pairs seen LEAST_PAIR_COUNT times or more, and ``rare``, how many others
-    were seen once, twice and so on."""
+    """(before, word, pair, n): counts of all pairs of neighbouring words;
+    ``pair`` is the key of both."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,13 +98,12 @@ def pair_counts(texts: DataFrame, shards: int) -> DataFrame:
         order = np.argsort(pair)
         cuts = np.flatnonzero(np.concatenate([[True], pair[order][1:] != pair[order][:-1]]))[: len(pair)]
         total = np.add.reduceat(n[order].astype(np.int64), cuts) if len(pair) else np.zeros(0, np.int64)
-        kept = order[cuts][total >= LEAST_PAIR_COUNT]
-        rare = np.bincount(total[total < LEAST_PAIR_COUNT], minlength=LEAST_PAIR_COUNT)[1:]
-        columns = [before[kept].view(np.int64), word[kept].view(np.int64), pair[kept].view(np.int64), total[total >= LEAST_PAIR_COUNT], rare]
-        return pa.table([_lists(c, np.array([0, len(c)])) for c in columns], ["before", "word", "pair", "n", "rare"])
+        kept = order[cuts]
+        columns = [before[kept].view(np.int64), word[kept].view(np.int64), pair[kept].view(np.int64), total]
+        return pa.table(columns, ["before", "word", "pair", "n"])
 
     parts = texts.select("text").mapInArrow(collect, "shard int, before array<long>, word array<long>, n array<int>")
-    return parts.groupBy("shard").applyInArrow(merge, "before array<long>, word array<long>, pair array<long>, n array<long>, rare array<long>")
+    return parts.groupBy("shard").applyInArrow(merge, "before long, word long, pair long, n long")
 
 
 def good_turing(times: dict[int, int]) -> list[float]:
@@ -144,15 +139,11 @@ def model_values(texts: DataFrame, scratch: Scratch, shards: int) -> tuple[DataF
     scale = (1 - unknown) / mass if mass else 0.0
     words = words.withColumn("p", _discounted(F.col("n"), shares) * F.lit(scale))
 
-    stored = scratch.keep(pair_counts(texts, shards))
-    zipped = F.explode(F.arrays_zip("before", "word", "pair", "n"))
-    pairs = stored.select(zipped.alias("x")).select("x.*")
-    often = {i + 1: v for i, v in enumerate(stored.agg(*[F.sum(F.col("rare")[i]) for i in range(LEAST_PAIR_COUNT - 1)]).first())}
-    often = {r: v or 0 for r, v in often.items()} | {
-        r.n: r.times for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("times")).collect()
-    }
+    pairs = stored = scratch.keep(pair_counts(texts, shards))
+    often = {r.n: r.times for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("times")).collect()}
     shares = good_turing(often)
-    pairs = scratch.keep(pairs.withColumn("m", _discounted(F.col("n"), shares)).join(words.select("word", "p"), "word"))
+    pairs = scratch.keep(pairs.withColumn("m", _discounted(F.col("n"), shares)).join(words.select("word", "p"), "word").drop("word"))
+    scratch.drop(stored)
 
     after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("m").alias("m"), F.sum("p").alias("followers"))
     seen = F.coalesce(F.col("m") / F.col("n"), F.lit(0.0))
@@ -167,7 +158,7 @@ def model_values(texts: DataFrame, scratch: Scratch, shards: int) -> tuple[DataF
     values = words.select(F.col("word").alias("key"), "n", (F.log10("p") + F.col("backoff")).alias("value"), F.log10(F.col("n") + 1).alias("base"), F.lit(1.0).alias("known"))
     zero = F.lit(0.0)
     values = scratch.keep(values.unionByName(pairs.join(history, "before").select(F.col("pair").alias("key"), "n", gain.alias("value"), zero.alias("base"), zero.alias("known"))))
-    scratch.drop(words, stored, pairs)
+    scratch.drop(words, pairs)
     return values, {"total": total, "types": types, "unknown": math.log10(unknown)}
 
 

@@ -61,15 +61,14 @@ def test_language_model(spark):
     shares = good_turing(Counter(pairs.values()))
     seen, followers = Counter(), Counter()
     for (h, w), n in pairs.items():
-        if n > 1:
-            seen[h] += kept(n, shares)
-            followers[h] += one[w]
+        seen[h] += kept(n, shares)
+        followers[h] += one[w]
 
     def chance(h, w):
         if h not in words:
             return one.get(w, unknown)
         rest = max(1 - seen[h] / words[h], 1 / (words[h] + 1))
-        if pairs[h, w] > 1:
+        if (h, w) in pairs:
             return kept(pairs[h, w], shares) * (1 - rest) / seen[h]
         return rest / (1 - followers[h]) * one.get(w, unknown)
 
