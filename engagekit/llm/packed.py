@@ -67,10 +67,11 @@ def blocks(at: np.ndarray, limit: int = 1 << 17) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, at: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word (a longest run of bytes that aren't white
-    space) in texts that lie back to back, and the first word of each text."""
-    inside = ~SPACES[data]
+    space, or not marked in ``between``) in texts that lie back to back, and the
+    first word of each text."""
+    inside = ~between[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     joints = at[(at > 0) & (at < len(data))]
