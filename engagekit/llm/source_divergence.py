@@ -23,8 +23,8 @@ from engagekit.session import Scratch
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text that are split at once, and partial counts that a task holds back to merge them.
 BLOCK, HELD = 1 << 23, 1 << 19
-#: Cells of one matrix of sources and terms.
-CELLS = 1 << 20
+#: Cells of one matrix of sources and terms; with many sources, as many as there are pairs of them.
+CELLS = 1 << 14
 #: Shares are whole numbers of this.
 WHOLE = 1_000_000_000
 #: Added to every count, so that a term that a source lacks has a share too.
@@ -119,7 +119,8 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, te
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
     groups = docs.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.select("lang", "source", zero("total"), zero("total_lang"), zero("terms"), F.count(F.lit(1)).over(Window.partitionBy("lang")).alias("sources"))
-    shards = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / CELLS)).cast("int")
+    cells = F.greatest(F.lit(CELLS), F.col("sources") * F.col("sources"))
+    shards = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / cells)).cast("int")
     absent = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0).alias("absent")
     groups = scratch.keep(groups.select("*", shards.alias("shards"), absent))
 

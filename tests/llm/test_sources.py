@@ -48,7 +48,7 @@ def audit_directly(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("cells", [1 << 20, 50])
+@pytest.mark.parametrize("cells", [1 << 14, 2])
 def test_source_audit(spark, monkeypatch, cells):
     monkeypatch.setattr("engagekit.llm.source_divergence.CELLS", cells)
     rng = random.Random(3)
