@@ -174,12 +174,17 @@ def train(texts: list[str], languages: list[str], passes: int = 12, batch: int =
 def learn_languages(docs: DataFrame, per_language: int = 2000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on one window of up to ``per_language`` documents of each language,
     chosen by a hash of the text; a window starts anywhere in its text.  Rows
-    without a language or without a letter are left out."""
+    without a language or without a letter are left out, and copies count once.
+
+    Only hashes in a range that has about four times as many documents are looked
+    at, so that the choice costs the same for any number of documents."""
     text, lang = F.col(text_col), F.col(lang_col)
-    chosen = F.xxhash64(text)
+    known = docs.where(lang.isNotNull())
+    many = known.groupBy(lang.alias("lang")).agg((4 * per_language / F.count(F.lit(1))).alias("share"))
     start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.lit(1), F.length(text) - WINDOW // 2)).cast("int") + 1
-    window = docs.where(lang.isNotNull()).select(lang.alias("lang"), chosen.alias("h"), text.substr(start, F.lit(WINDOW)).alias("text")).where(has_letter("text"))
-    rows = sorted(top_k_per_group(window, ["lang"], [F.col("h"), F.col("text")], per_language).select("lang", "text").collect())
+    window = known.select(lang.alias("lang"), F.xxhash64(text).alias("h"), text.substr(start, F.lit(WINDOW)).alias("text")).where(has_letter("text"))
+    near = window.join(many, "lang").where(F.abs(F.col("h") / float(1 << 63)) < F.col("share")).select("lang", "h", "text").distinct()
+    rows = sorted(top_k_per_group(near, ["lang"], [F.col("h"), F.col("text")], per_language).select("lang", "text").collect())
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
