@@ -131,7 +131,7 @@ def chances(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=0)
 
 
-def train(texts: list[str], languages: list[str], passes: int = 12, batch: int = 256, rate: float = 0.02, seed: int = 7) -> LanguageModel:
+def train(texts: list[str], languages: list[str], steps: int = 600, batch: int = 256, rate: float = 0.02, seed: int = 7) -> LanguageModel:
     """Fit a network to texts of up to a window each, and the language of each.
     Without texts it knows no language."""
     names = sorted(set(languages))
@@ -146,44 +146,45 @@ def train(texts: list[str], languages: list[str], passes: int = 12, batch: int =
     weights = [*readers[0].weights(), *readers[1].weights(), model.bias]
     moments = [(np.zeros(w.shape), np.zeros(w.shape)) for w in weights]
     rounds = -(-len(wanted) // batch)
-    for done in range(1, passes * rounds + 1):
+    for done in range(1, steps + 1):
         if done % rounds == 1 or rounds == 1:
             order = rng.permutation(len(wanted))
         rows = order[(done - 1) % rounds :: rounds]
         part = x[:, rows]
         ways = part, part[::-1]
-        steps: list[list] = [[], []]
-        for reader, way, of in zip(readers, ways, steps):
+        memories: list[list] = [[], []]
+        for reader, way, of in zip(readers, ways, memories):
             h = np.zeros((UNITS, len(rows)), np.float32)
             for letters in way:
                 of.append(reader.step(letters, h))
                 h = of[-1][0]
-        forth, back = (np.stack([reader.out @ s[0] for s in of], axis=1) for reader, of in zip(readers, steps))
+        forth, back = (np.stack([reader.out @ s[0] for s in of], axis=1) for reader, of in zip(readers, memories))
         error = chances(forth + back[:, ::-1] + model.bias[:, None, None])
         error[wanted[rows], :, np.arange(len(rows))] -= 1
         counts = LETTERS[part]
         error *= (counts / np.maximum(1, counts.sum(axis=0)) / len(rows)).astype(np.float32)
-        found = [g for reader, way, of, e in zip(readers, ways, steps, (error, error[:, ::-1])) for g in reader.gradient(way, of, e).weights()]
+        found = [g for reader, way, of, e in zip(readers, ways, memories, (error, error[:, ::-1])) for g in reader.gradient(way, of, e).weights()]
         for w, g, (m, v) in zip(weights, [*found, error.sum(axis=(1, 2))], moments):  # Adam
             m += 0.1 * (g - m)
             v += 0.01 * (g**2 - v)
-            w -= rate * (1 - done / (passes * rounds + 1)) * (m / (1 - 0.9**done)) / (np.sqrt(v / (1 - 0.99**done)) + 1e-8)
+            w -= rate * (1 - done / (steps + 1)) * (m / (1 - 0.9**done)) / (np.sqrt(v / (1 - 0.99**done)) + 1e-8)
     return model
 
 
-def learn_languages(docs: DataFrame, per_language: int = 2000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Train on one window of up to ``per_language`` documents of each language,
-    chosen by a hash of the text; a window starts anywhere in its text.  Rows
-    without a language or without a letter are left out, and copies count once.
+def learn_languages(docs: DataFrame, per_language: int = 4000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Train on up to ``per_language`` windows of each language, chosen by a hash;
+    each document offers four, which start anywhere in its text.  Rows without a
+    language or without a letter are left out, and copies count once.
 
-    Only hashes in a range that has about four times as many documents are looked
-    at, so that the choice costs the same for any number of documents."""
+    Only hashes in a range that has about as many documents are looked at, so that
+    the choice costs the same for any number of documents."""
     text, lang = F.col(text_col), F.col(lang_col)
     known = docs.where(lang.isNotNull())
-    many = known.groupBy(lang.alias("lang")).agg((4 * per_language / F.count(F.lit(1))).alias("share"))
-    start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.lit(1), F.length(text) - WINDOW // 2)).cast("int") + 1
-    window = known.select(lang.alias("lang"), F.xxhash64(text).alias("h"), text.substr(start, F.lit(WINDOW)).alias("text")).where(has_letter("text"))
-    near = window.join(many, "lang").where(F.abs(F.col("h") / float(1 << 63)) < F.col("share")).select("lang", "h", "text").distinct()
+    many = known.groupBy(lang.alias("lang")).agg((per_language / F.count(F.lit(1))).alias("share"))
+    start = lambda k: F.pmod(F.xxhash64(text, F.lit(k)), F.greatest(F.lit(1), F.length(text) - WINDOW // 2)).cast("int") + 1
+    windows = F.array(*[text.substr(start(k), F.lit(WINDOW)) for k in range(4)])
+    near = known.select(lang.alias("lang"), F.xxhash64(text).alias("h"), windows.alias("windows")).join(many, "lang").where(F.abs(F.col("h") / float(1 << 63)) < F.col("share"))
+    near = near.select("lang", "h", F.explode("windows").alias("text")).where(has_letter("text")).distinct()
     rows = sorted(top_k_per_group(near, ["lang"], [F.col("h"), F.col("text")], per_language).select("lang", "text").collect())
     return train([r.text for r in rows], [r.lang for r in rows])
 
