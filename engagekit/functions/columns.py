@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,7 +35,7 @@ def hour_label(ts: str | Column) -> Column:
 
 def day_name(ts: str | Column) -> Column:
     """Full English weekday name, 'Monday' to 'Sunday'."""
-    names = F.array(*map(F.lit, ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")))
+    names = F.array(*map(F.lit, WEEKDAYS))
     return F.when(col(ts).isNotNull(), F.element_at(names, F.weekday(col(ts)) + 1))
 
 

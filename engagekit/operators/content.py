@@ -7,10 +7,14 @@ hashtag dictionary is joined only after the links were rolled up per tag id.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import day_name, hour_label, month_label, rounded_ratio, top_k, top_k_per_group
+from engagekit.functions.columns import WEEKDAYS
 from engagekit.functions.joins import hot_key_join
 from engagekit.functions.ranking import dense_rank_by
 from engagekit.operators.measures import attach, comments_on, count_rows, likes_on
@@ -386,3 +390,41 @@ SELECT user_id, tag_name, liked_posts,
   dense_rank() OVER (PARTITION BY user_id ORDER BY liked_posts DESC) AS tag_rank
 FROM c
 """
+
+
+def posting_time_effect(photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """How posting hour and weekday change engagement once differences between
+    authors are taken out: above 1, posts get more than the same authors' others.
+
+    The logarithm of one more than likes and comments is fitted as a value of the author plus one of
+    the slot (hour and weekday), by least squares over all posts.  Taking each
+    author's mean out first leaves an equation system of the 168 slots, whose
+    coefficients are sums over authors; only those reach the driver.  Slots are
+    comparable if authors that posted in both link them, directly or through
+    others.  In each such set, the mean over its posts is 1 (of the logarithms, 0).
+    Posts without a time are left out."""
+    posts = photos.where(F.col("created_dat").isNotNull()).select(F.col("id").alias("photo_id"), "user_id", (F.weekday("created_dat") * 24 + F.hour("created_dat")).alias("slot"))
+    posts = attach(posts, "photo_id", likes_on(likes, "likes"), comments_on(comments, "comments"))
+    each = posts.groupBy("user_id", "slot").agg(F.count(F.lit(1)).alias("n"), F.sum(F.log1p(F.col("likes") + F.col("comments"))).alias("y"))
+    author = each.groupBy("user_id").agg(F.collect_list(F.struct("slot", "n", "y")).alias("slots"), F.sum("n").alias("posts"), (F.sum("y") / F.sum("n")).alias("mean"))
+    one = author.select("slots", "posts", "mean", F.explode("slots").alias("a"))
+    sums = one.groupBy("a.slot").agg(F.sum("a.n").alias("n"), F.sum(F.col("a.y") - F.col("a.n") * F.col("mean")).alias("y")).collect()
+    pairs = one.select("a", "posts", F.explode("slots").alias("b")).groupBy(F.col("a.slot").alias("i"), F.col("b.slot").alias("j"))
+    shared = pairs.agg(F.sum(F.col("a.n") * F.col("b.n") / F.col("posts")).alias("w")).collect()
+
+    system, y, n = np.zeros((168, 168)), np.zeros(168), np.zeros(168)
+    for r in shared:
+        system[r.i, r.j] -= r.w
+    for r in sums:
+        system[r.slot, r.slot] += r.n
+        y[r.slot], n[r.slot] = r.y, r.n
+    linked = np.eye(168, dtype=bool)
+    linked[[r.i for r in shared], [r.j for r in shared]] = True
+    for _ in range(8):  # each step doubles the length of the chains
+        linked = linked @ linked
+    value = np.linalg.lstsq(system, y, rcond=1e-12)[0]
+    value = value - (linked @ (n * value)) / np.maximum(1, linked @ n)
+    rows = [(s, int(n[s]), math.exp(value[s])) for s in range(168) if n[s]]
+    slots = photos.sparkSession.createDataFrame(rows, "slot int, posts long, factor double")
+    names = F.array(*map(F.lit, WEEKDAYS))
+    return slots.select(F.lpad((F.col("slot") % 24).cast("string"), 2, "0").alias("hour_of_day"), F.element_at(names, F.floor(F.col("slot") / 24).cast("int") + 1).alias("day_of_week"), "posts", "factor")

@@ -254,3 +254,31 @@ s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDE
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS actions
 FROM s GROUP BY user_id, sid
 """
+
+
+def return_after_silence(users, photos, likes, comments, follows, least_days: int = 30) -> DataFrame:
+    """How likely silent accounts are still silent after so many days, by the month
+    of their signup.
+
+    A silence runs from one action of an account to its next.  One that lasts to
+    the end of the data counts as unfinished: its account could still return, so
+    it is ``at_risk`` for as long as it was observed and never ``returned``.
+    ``still_silent`` is the product of the shares that did not return on each day so
+    far.  Silences of less than ``least_days``, at least one, are left out.  Repeated
+    rows don't matter."""
+    signup = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("actor")).agg(month_label(F.min("created_at")).alias("signup_month"))
+    # A silence of a day or more lies between the last action of one day and the first of another.
+    daily = actions(photos, likes, comments, follows).groupBy("actor", F.to_date("ts")).agg(F.array(F.min("ts"), F.max("ts")).alias("ends"))
+    acts = daily.select("actor", F.explode(F.array_distinct("ends")).alias("ts"))
+    last = acts.agg(F.max("ts")).scalar()
+    following = F.lead("ts").over(Window.partitionBy("actor").orderBy("ts"))
+    silences = acts.select("actor", "ts", following.alias("next"))
+    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.coalesce("next", last)) / 86_400_000_000).cast("long")
+    silences = silences.select("actor", days.alias("silent_days"), F.col("next").isNotNull().alias("ended")).where(F.col("silent_days") >= least_days)
+    silences = silences.join(signup.where(F.col("signup_month").isNotNull()), "actor")
+    counts = silences.groupBy("signup_month", "silent_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("ended").alias("returned"))
+    # A month has one row for each number of days, so these windows stay small.
+    by_month = Window.partitionBy("signup_month")
+    counts = counts.withColumn("at_risk", F.sum("n").over(by_month.orderBy(F.desc("silent_days"))))
+    stayed = F.product((F.col("at_risk") - F.col("returned")) / F.col("at_risk")).over(by_month.orderBy("silent_days"))
+    return counts.withColumn("still_silent", stayed).where("returned > 0").select("signup_month", "silent_days", "at_risk", "returned", "still_silent")

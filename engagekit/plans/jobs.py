@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagekit.operators import approx, audiences, campaigns, content, graph, learned, lifecycle, quality, users
+from engagekit.operators import approx, audiences, campaigns, circles, content, graph, impostors, learned, lifecycle, quality, spread, topics, users
 from engagekit.sources import read_table
 
 
@@ -337,3 +337,37 @@ def influencer_reach_plan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def win_back_campaign_job(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.win_back_campaign(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))
+
+
+# --- topics, spread and ties ----------------------------------------------------
+
+def content_topic_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.content_topic_engagement(*_read(spark, folder, "photos", "tags", "photo_tags", "comments", "likes"))
+
+
+def share_cascades_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.share_cascades(*_read(spark, folder, "shares", "follows"))
+
+
+def lookalike_usernames_job(spark: SparkSession, folder: str) -> DataFrame:
+    return impostors.lookalike_usernames(*_read(spark, folder, "users", "follows"))
+
+
+def core_audiences_job(spark: SparkSession, folder: str) -> DataFrame:
+    return circles.core_audiences(*_read(spark, folder, "follows"))
+
+
+def coordinated_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return circles.coordinated_accounts(*_read(spark, folder, "likes"))
+
+
+def friend_triangles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return circles.friend_triangles(*_read(spark, folder, "follows"))
+
+
+def return_after_silence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.return_after_silence(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))
+
+
+def posting_time_effect_job(spark: SparkSession, folder: str) -> DataFrame:
+    return content.posting_time_effect(*_read(spark, folder, "photos", "likes", "comments"))
