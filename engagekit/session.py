@@ -99,10 +99,11 @@ class Scratch:
         self.folder = f"{work_dir(spark)}/engagekit-scratch/{job}-{uuid.uuid4().hex}"
         self._tables: list[tuple[DataFrame, str]] = []
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Store a table, in a folder for each value of the column ``by`` if one is named."""
         path = f"{self.folder}/{len(self._tables)}"
         with freed_shuffles(self.spark):
-            df.write.option("compression", "zstd").parquet(path)
+            df.write.option("compression", "zstd").partitionBy(*[by] if by else []).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._tables.append((table, path))
         return table
