@@ -1,22 +1,28 @@
 """A Katz backoff language model over word pairs, and the scores it gives.
 
-Counts of pairs and the occurrences to be scored are many times the size of
-the text if each is a row.  They travel as arrays instead: one row holds all
-pairs of a block of documents that belong to one shard of the key space.
+Pairs and the occurrences to be scored are many times the size of the text if
+each is a row.  They travel as arrays instead: one row holds all pairs of a
+block of documents that belong to one shard.
 
-Scoring needs no lookup of the history.  With P1 the probability of a word by
-itself and a(h) the backoff weight after h, log P(w | h) is
+With P1 the probability of a word by itself and a(h) the backoff weight after h,
+log P(w | h) is
 
-    log a(h) + log P1(w) + gain(h, w)
+    log P1(w) + log a(h) + gain(h, w)
 
-where the gain is 0 for a pair that the model doesn't know.  Summed over a
-text, the first two depend only on which words it has, so a text's score is a
-sum of one value for each of its words and each of its known pairs."""
+where the gain is 0 for a pair that the model doesn't know.  Every token of a
+text is followed by another, if its end also counts as what comes before its
+first word.  So a text's score is a sum over its pairs: of what the first word
+adds, log P1 and log a, and of the gain.
+
+The pairs are scored in a few passes, each for a part of all first words, so that
+only that part of the occurrences is on disk at a time."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +36,13 @@ from engagekit.session import Scratch
 END = np.uint64(0x5DEECE66D1234567)
 #: Counts above this are taken as they are; lower ones are discounted.
 LARGEST_DISCOUNTED = 5
-#: So many of the most frequent words and pairs are looked up where the text is read.
+#: So many of the most frequent words are known wherever a text is read.  Their pairs are
+#: dealt out one by one, those of other words together.
 FREQUENT = 1 << 17
+#: Parts of the first words that are scored one after the other.
+PASSES = 4
+#: Tokens of the corpus for each shard.
+SHARD = 1 << 22
 #: Bytes of text whose pairs are counted together.
 BLOCK = 1 << 20
 
@@ -52,15 +63,41 @@ def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, packed.scramble(before * np.uint64(packed.BASE) + words)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts keys of a shard together, and where each shard begins."""
-    shard = (keys % np.uint64(shards)).astype(np.int16 if shards < 1 << 15 else np.int64)
-    order = np.argsort(shard, kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+def _part(before: np.ndarray) -> np.ndarray:
+    return (before >> np.uint64(40)) % np.uint64(PASSES)
+
+
+def _dealt(shards: int, columns: dict[str, tuple[np.ndarray, list[np.ndarray]]]) -> tuple[np.ndarray, list[pa.Array]]:
+    """Arrays as one list for each shard that has values: the shards, and a column
+    of lists for each array.  Each name has keys, which decide the shard, and
+    the arrays that go with them."""
+    lists, sizes = [], []
+    for keys, arrays in columns.values():
+        shard = keys % np.uint64(shards)
+        order = np.argsort(shard.astype(np.int16) if shards < 1 << 15 else shard, kind="stable")
+        sizes.append(np.bincount(shard.astype(np.int64), minlength=shards))
+        lists.append([a[order] for a in arrays])
+    used = np.flatnonzero(sum(sizes))
+    return used, [_lists(a, np.concatenate([[0], np.cumsum(size[used])])) for size, arrays in zip(sizes, lists) for a in arrays]
 
 
 def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))
+
+
+def _values(table: pa.Table, column: str) -> np.ndarray:
+    """All lists of a column, one after the other."""
+    values = table.column(column).combine_chunks().flatten().to_numpy()
+    return values.view(np.uint64) if column in ("before", "word", "pair", "keys", "histories") else values
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in a sorted table, and where these are."""
+    if not len(table):
+        return np.zeros(len(keys), bool), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    known = table[place] == keys
+    return known, place[known]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -75,35 +112,44 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(texts: DataFrame, shards: int) -> DataFrame:
-    """(before, word, pair, n): counts of all pairs of neighbouring words;
-    ``pair`` is the key of both."""
+def pair_counts(texts: DataFrame, often: np.ndarray, often_n: np.ndarray, shards: int) -> DataFrame:
+    """How often each word follows each other word, as lists for each part of the
+    first words: (part, before, pair, n, word_n, times).  ``pair`` is the key of
+    both words, ``word_n`` how often the second word occurs, and ``times`` how many
+    pairs of the row occur once, twice and so on.
+
+    All pairs that end with a rare word meet in one shard, so its own count is
+    their sum; those that end with one of the words ``often`` are spread."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, words, _ in _tokens(batch.column("text")):
                 before, pair = _pairs(words)
-                _, first, n = np.unique(pair, return_index=True, return_counts=True)
-                order, at = _by_shard(pair[first], shards)
-                first, n = first[order], n[order].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(shards, dtype=np.int32)), _lists(before[first].view(np.int64), at), _lists(words[first].view(np.int64), at), _lists(n, at)],
-                    ["shard", "before", "word", "n"],
-                )
+                pair, first, n = np.unique(pair, return_index=True, return_counts=True)
+                before, word = before[first], words[first]
+                shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, word)[0], pair, word), [before, word, n.astype(np.int32)])})
+                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *lists], ["shard", "before", "word", "n"])
 
     def merge(group: pa.Table) -> pa.Table:
-        before, word, n = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("before", "word", "n"))
-        before, word = before.view(np.uint64), word.view(np.uint64)
+        before, word, n = (_values(group, c) for c in ("before", "word", "n"))
         pair = packed.scramble(before * np.uint64(packed.BASE) + word)
         order = np.argsort(pair)
-        cuts = np.flatnonzero(np.concatenate([[True], pair[order][1:] != pair[order][:-1]]))[: len(pair)]
-        total = np.add.reduceat(n[order].astype(np.int64), cuts) if len(pair) else np.zeros(0, np.int64)
-        kept = order[cuts]
-        columns = [before[kept].view(np.int64), word[kept].view(np.int64), pair[kept].view(np.int64), total]
-        return pa.table(columns, ["before", "word", "pair", "n"])
+        cuts = np.flatnonzero(np.concatenate([[True], pair[order][1:] != pair[order][:-1]]))
+        n, kept = np.add.reduceat(n[order].astype(np.int64), cuts), order[cuts]
+        before, word, pair = before[kept], word[kept], pair[kept]
+        _, own = np.unique(word, return_inverse=True)
+        word_n = np.bincount(own, n).astype(np.int64)[own]
+        known, place = _find(often, word)
+        word_n[known] = often_n[place]
+        part = _part(before)
+        order = np.argsort(part, kind="stable")
+        at = np.searchsorted(part[order], np.arange(PASSES + 1))
+        times = [np.bincount(n[order[i:j]][n[order[i:j]] <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:] for i, j in zip(at, at[1:])]
+        lists = [_lists(a[order], at) for a in (before, pair, n, word_n)]
+        return pa.table([pa.array(range(PASSES), pa.int32()), *lists, pa.array(times, pa.list_(pa.int64()))], ["part", "before", "pair", "n", "word_n", "times"])
 
     parts = texts.select("text").mapInArrow(collect, "shard int, before array<long>, word array<long>, n array<int>")
-    return parts.groupBy("shard").applyInArrow(merge, "before long, word long, pair long, n long")
+    return parts.groupBy("shard").applyInArrow(merge, "part int, before array<long>, pair array<long>, n array<long>, word_n array<long>, times array<long>")
 
 
 def good_turing(times: dict[int, int]) -> list[float]:
@@ -121,45 +167,38 @@ def good_turing(times: dict[int, int]) -> list[float]:
     return kept
 
 
-def _discounted(n: Column, shares: list[float]) -> Column:
-    low = F.element_at(F.array(*map(F.lit, shares)), F.least(n, F.lit(len(shares))).cast("int"))
-    return n * F.when(n <= len(shares), low).otherwise(1.0)
+def _discounted(n: np.ndarray, shares: list[float]) -> np.ndarray:
+    return n * np.array([0.0, *shares, 1.0])[np.minimum(n, len(shares) + 1)]
 
 
-def model_values(texts: DataFrame, scratch: Scratch, shards: int) -> tuple[DataFrame, dict[str, float]]:
-    """Train on texts.  Returns a table (key, n, value, base, known) with what
-    each word or pair adds to the score of a text, and the model's totals."""
-    words = scratch.keep(word_counts(texts))
-    often = {r.n: r.times for r in words.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("times")).collect()}
-    shares = good_turing(often)
-    total, types, mass = words.agg(F.sum("n"), F.count(F.lit(1)), F.sum(_discounted(F.col("n"), shares))).first()
-    total, mass = total or 0, mass or 0.0
-    # What discounting took off goes to unknown words, at least as much as one occurrence.
-    unknown = max(1 - mass / total, 1 / (total + 1)) if total else 1.0
-    scale = (1 - unknown) / mass if mass else 0.0
-    words = words.withColumn("p", _discounted(F.col("n"), shares) * F.lit(scale))
-
-    pairs = stored = scratch.keep(pair_counts(texts, shards))
-    often = {r.n: r.times for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("times")).collect()}
-    shares = good_turing(often)
-    pairs = scratch.keep(pairs.withColumn("m", _discounted(F.col("n"), shares)).join(words.select("word", "p"), "word").drop("word"))
-    scratch.drop(stored)
-
-    after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("m").alias("m"), F.sum("p").alias("followers"))
-    seen = F.coalesce(F.col("m") / F.col("n"), F.lit(0.0))
-    rest = F.greatest(1 - seen, 1 / (F.col("n") + 1))  # left for pairs that the model doesn't know
-    words = words.join(after, "word", "left").select(
-        "word", "n", "p", (F.log10(rest) - F.log10(1 - F.coalesce("followers", F.lit(0.0)))).alias("backoff"),
-        F.when(seen > 0, F.log10((1 - rest) / seen) - F.log10("n")).alias("scale"),
-    )
-    words = scratch.keep(words)
-    history = words.where(F.col("scale").isNotNull()).select(F.col("word").alias("before"), "backoff", "scale")
-    gain = F.log10("m") + F.col("scale") - F.col("backoff") - F.log10("p")
-    values = words.select(F.col("word").alias("key"), "n", (F.log10("p") + F.col("backoff")).alias("value"), F.log10(F.col("n") + 1).alias("base"), F.lit(1.0).alias("known"))
-    zero = F.lit(0.0)
-    values = scratch.keep(values.unionByName(pairs.join(history, "before").select(F.col("pair").alias("key"), "n", gain.alias("value"), zero.alias("base"), zero.alias("known"))))
-    scratch.drop(words, pairs)
-    return values, {"total": total, "types": types, "unknown": math.log10(unknown)}
+@dataclass(frozen=True)
+class Chances:
+    """What single words have, and how pairs are discounted."""
+
+    total: int
+    types: int
+    unknown: float
+    scale: float
+    word_shares: list[float]
+    pair_shares: list[float]
+
+    def alone(self, n: np.ndarray) -> np.ndarray:
+        """P1 of words that occur n times."""
+        return _discounted(n, self.word_shares) * self.scale
+
+    def after(self, n: np.ndarray, mass: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For words that occur n times, with the discounted count of their pairs and
+        the P1 of all that follow them: what the word adds to a score, and what
+        it adds to the gain of its pairs."""
+        rest = np.maximum(1 - mass / n, 1 / (n + 1))  # left for pairs that the model doesn't know
+        backoff = np.log10(rest) - np.log10(1 - followers)
+        return np.log10(self.alone(n)) + backoff, np.log10((1 - rest) / mass) - backoff
+
+
+def good_turing_of(times: DataFrame) -> list[float]:
+    """Discounts from a column of lists: how many items occur once, twice and so on."""
+    rows = times.select(F.posexplode("times").alias("n", "times")).groupBy("n").agg(F.sum("times").alias("times")).collect()
+    return good_turing({r.n + 1: r.times for r in rows})
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,83 +216,131 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     spark = docs.sparkSession
     packed.short_batches(spark)
     scratch = Scratch(spark, "katz")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), train.alias("train"))
-    values, model = model_values(texts.where("train"), scratch, shards)
-    # Stored first, so that the executors find the most frequent ones and the driver gets only those.
-    top = scratch.keep(values.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "value", "base", "known")).toPandas()
-    top_key = top["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(top_key)
-    top_key, top_value = top_key[order], top[["value", "base", "known"]].to_numpy(float)[order]
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums for the most frequent keys; the others, sorted by shard."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), train.alias("train"))
+    training = texts.where("train")
+    words = scratch.keep(word_counts(training))
+    times = {r.n: r.times for r in words.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("times")).collect()}
+    shares = good_turing(times)
+    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    mass = total - sum(n * (1 - share) * times.get(n, 0) for n, share in enumerate(shares, 1))
+    # What discounting took off goes to unknown words, at least as much as one occurrence.
+    unknown = max(1 - mass / total, 1 / (total + 1)) if total else 1.0
+    top = scratch.keep(words.orderBy(F.desc("n"), "word").limit(FREQUENT)).toPandas()
+    scratch.drop(words)
+    often = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(often)
+    often, often_n = often[order], top["n"].to_numpy(np.int64)[order]
+
+    shards = max(1, total // SHARD)
+    pairs = scratch.keep(pair_counts(training, often, often_n, shards), by="part")
+    model = Chances(total, types, math.log10(unknown), (1 - unknown) / mass if mass else 0.0, shares, good_turing_of(pairs))
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The discounted count and the followers' P1 of the frequent words."""
+        sums = np.zeros((2, len(often)))
         for batch in batches:
-            for i, j, words, owner in _tokens(batch.column("text")):
-                key = np.concatenate([words, _pairs(words)[1]])
-                owner, tokens = np.concatenate([owner, owner]), np.bincount(owner, minlength=j - i)
-                place = np.minimum(np.searchsorted(top_key, key), max(0, len(top_key) - 1))
-                hit = top_key[place] == key if len(top_key) else np.zeros(len(key), bool)
-                sums = [np.bincount(owner[hit], top_value[place[hit], c], j - i) for c in range(3)] if len(top_key) else [np.zeros(j - i)] * 3
-                key, owner = key[~hit], owner[~hit]
-                order, at = _by_shard(key, shards)
-                ids = batch.column("id").slice(i, j - i)
-                named = packed.scramble(ids.fill_null(0).to_numpy().view(np.uint64)).sum(keepdims=True)
-                block = np.full(shards, packed.scramble(words.sum(keepdims=True) + named)[0])
-                first = np.minimum(np.arange(shards + 1), 1) * (j - i)  # ids and sums go with the first shard
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(shards, dtype=np.int32)), pa.array(block.view(np.int64)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), ids)]
-                    + [_lists(key[order].view(np.int64), at), _lists(owner[order].astype(np.int16), at)]
-                    + [_lists(c.astype(float), first) for c in (*sums, tokens)],
-                    ["shard", "block", "ids", "keys", "owner", "value", "base", "known", "tokens"],
-                )
-
-    def add(rows: pa.Table, known: pa.Table) -> pa.Table:
-        table = known.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(table)
-        table, gains = table[order], np.column_stack([known.column(c).to_numpy() for c in ("value", "base", "known")])[order]
-        ids, sums = [], []
+            before, n, word_n = (_values(pa.table(batch), c) for c in ("before", "n", "word_n"))
+            known, place = _find(often, before)
+            for row, add in zip(sums, (_discounted(n[known], model.pair_shares), model.alone(word_n[known]))):
+                row += np.bincount(place, add, len(often))
+        used = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], ["i", "mass", "followers"])
+
+    sums = pairs.select("before", "n", "word_n").mapInArrow(sum_up, "i long, mass double, followers double").groupBy("i").agg(F.sum("mass").alias("mass"), F.sum("followers").alias("followers"))
+    sums = sums.toPandas().sort_values("i")
+    often_adds, often_gain = model.after(often_n, sums["mass"].to_numpy(), sums["followers"].to_numpy())
+    often_adds = np.stack([often_adds, np.log10(often_n + 1), np.ones(len(often))])
+
+    def deal_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, *more = (_values(pa.table(batch), c) for c in ("before", "pair", "n", "word_n"))
+            shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, before)[0], more[0], before), [before, *more])})
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *lists], ["shard", "before", "pair", "n", "word_n"])
+
+    def deal_texts(part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Sums for frequent first words; all pairs, and the other first words, by shard."""
+            for batch in batches:
+                for i, j, words, owner in _tokens(batch.column("text")):
+                    before, pair = _pairs(words)
+                    here = _part(before) == part
+                    before, pair, owner = before[here], pair[here], owner[here].astype(np.int16)
+                    known, place = _find(often, before)
+                    sums = [*(np.bincount(owner[known], add[place], j - i) for add in often_adds), np.bincount(owner, minlength=j - i).astype(float)]
+                    ids = batch.column("id").slice(i, j - i)
+                    named = packed.scramble(ids.fill_null(0).to_numpy().view(np.uint64)).sum(keepdims=True)
+                    block = packed.scramble(words.sum(keepdims=True) + named).view(np.int64)
+                    shard, lists = _dealt(shards, {
+                        "pairs": (np.where(known, pair, before), [pair, owner]), "histories": (before[~known], [before[~known], owner[~known]]),
+                    })
+                    n = len(shard)
+                    yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array(block.repeat(n)), *lists, pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.float64()))], columns)
+                    nothing = [pa.nulls(1, c.type) for c in lists]
+                    own = [pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([np.concatenate(sums)], pa.list_(pa.float64()))]
+                    yield pa.RecordBatch.from_arrays([pa.array(block.view(np.uint64) % np.uint64(shards), pa.int32()), pa.array(block), *nothing, *own], columns)
+
+        return deal
+
+    def add_up(rows: pa.Table, known: pa.Table) -> pa.Table:
+        """What the pairs of one shard add to the texts of each block."""
+        before, pair, n, word_n = (_values(known, c) for c in ("before", "pair", "n", "word_n"))
+        mass, followers = _discounted(n, model.pair_shares), model.alone(word_n)
+        history, own = np.unique(before, return_inverse=True)
+        often_here = np.bincount(own, n, len(history)).astype(np.int64)
+        adds, gain = model.after(often_here, *(np.bincount(own, c, len(history)) for c in (mass, followers)))
+        adds = np.stack([adds, np.log10(often_here + 1), np.ones(len(history))])
+        frequent, place = _find(often, history)
+        gain[frequent] = often_gain[place]  # their other pairs are in other shards
+        gains = np.log10(mass) - np.log10(followers) + gain[own]
+        order = np.argsort(pair)
+        pair, gains = pair[order], gains[order]
+        blocks, ids, sums = [], [], []
         for row in range(len(rows)):
-            get = lambda c: rows.column(c)[row].values
-            key, owner = get("keys").to_numpy().view(np.uint64), get("owner").to_numpy()
-            n = max(len(get("ids")), int(owner.max(initial=-1)) + 1)
-            part = np.zeros((n, 4))
-            if len(table):
-                place = np.minimum(np.searchsorted(table, key), len(table) - 1)
-                hit = table[place] == key
-                for c in range(3):
-                    part[:, c] = np.bincount(owner[hit], gains[place[hit], c], n)
-            if len(get("ids")):
-                part += np.column_stack([get(c).to_numpy() for c in names[1:]])
-            ids.append(get("ids"))
-            sums.append(part.ravel())
-        return pa.table([rows.column("block"), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.list_(pa.float64()))], ["block", "ids", "sums"])
-
-    def total(parts: pa.Table) -> pa.Table:
+            get = lambda c: rows.column(c)[row]
+            if get("ids").is_valid:
+                ids.append(get("ids").values)
+                sums.append(get("sums").values)
+            else:
+                owner, other = get("owner").values.to_numpy(), get("history_owner").values.to_numpy()
+                texts = int(max(owner.max(initial=-1), other.max(initial=-1))) + 1
+                hit, place = _find(pair, get("keys").values.to_numpy().view(np.uint64))
+                value = np.bincount(owner[hit], gains[place], texts)
+                hit, place = _find(history, get("histories").values.to_numpy().view(np.uint64))
+                more = [np.bincount(other[hit], a[place], texts) for a in adds]
+                ids.append(None)
+                sums.append(pa.array(np.concatenate([value + more[0], *more[1:], np.zeros(texts)])))
+            blocks.append(get("block").as_py())
+        return pa.table([pa.array(blocks, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.list_(pa.float64()))], ["block", "ids", "sums"])
+
+    def total_up(parts: pa.Table) -> pa.Table:
         """Add up what all shards say about the texts of a block."""
-        ids = next(i.values for i in parts.column("ids") if len(i))
-        sums = np.zeros(4 * len(ids))
+        named = [i.values for i in parts.column("ids") if i.is_valid]
+        sums = np.zeros((4, len(named[0])))
         for part in parts.column("sums"):
-            sums[: len(part)] += part.values.to_numpy()
-        copies = sum(len(i) > 0 for i in parts.column("ids"))  # blocks that are equal share a name
-        return pa.table([ids, *[pa.array(c / copies) for c in sums.reshape(-1, 4).T]], names)
+            values = part.values.to_numpy().reshape(4, -1)
+            sums[:, : values.shape[1]] += values
+        return pa.table([named[0], *map(pa.array, sums / len(named))], names)  # blocks that are equal share a name
 
+    columns = ["shard", "block", "keys", "owner", "histories", "history_owner", "ids", "sums"]
     names = ["id", "value", "base", "known", "tokens"]
-    sent = texts.withColumn("id", F.col("id").cast("long")).select("id", "text").mapInArrow(
-        look_up, "shard int, block long, ids array<long>, keys array<long>, owner array<smallint>, value array<double>, base array<double>, known array<double>, tokens array<double>"
-    )
-    shard = F.expr(f"cast(cast(conv(hex(key), 16, 10) as decimal(20, 0)) % {shards} as int)")
-    sums = sent.groupBy("shard").cogroup(values.select(shard.alias("shard"), "key", "value", "base", "known").groupBy("shard")).applyInArrow(
-        add, "block long, ids array<long>, sums array<double>"
-    )
-    sums = sums.groupBy("block").applyInArrow(total, "id long, value double, base double, known double, tokens double")
-    done = sums.groupBy("id").agg(*[F.avg(c).alias(c) for c in names[1:]])
-    unknown = F.col("tokens") - F.col("known")
-    return scratch.keep(done.select(
-        "id", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"), F.lit(model["total"]).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * F.lit(math.log10(model["total"] + model["types"] + 1))).alias("base_score"),
-        (F.col("value") + unknown * F.lit(model["unknown"])).alias("score"),
+    done = []
+    for part in range(PASSES):
+        sent = texts.select("id", "text").mapInArrow(
+            deal_texts(part), "shard int, block long, keys array<long>, owner array<smallint>, histories array<long>, history_owner array<smallint>, ids array<long>, sums array<double>"
+        )
+        known = pairs.where(F.col("part") == part).select("before", "pair", "n", "word_n").mapInArrow(deal_pairs, "shard int, before array<long>, pair array<long>, n array<long>, word_n array<long>")
+        sums = sent.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(add_up, "block long, ids array<long>, sums array<double>")
+        done.append(scratch.keep(sums.groupBy("block").applyInArrow(total_up, "id long, value double, base double, known double, tokens double")))
+    scratch.drop(pairs)
+    # Each pass has every text once, so that the mean over passes is a part of the sum.
+    sums = reduce(DataFrame.unionByName, done).groupBy("id").agg(*[(F.avg(c) * PASSES).alias(c) for c in names[1:]])
+    scores = scratch.keep(sums.select(
+        "id", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("tokens") * F.lit(math.log10(total + types + 1))).alias("base_score"),
+        (F.col("value") + (F.col("tokens") - F.col("known")) * F.lit(model.unknown)).alias("score"),
     ))
+    scratch.drop(*done)
+    return scores
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.llm.decontaminate import find_benchmark_passages, without_benchmark_passages
+from engagekit.llm import katz
 from engagekit.llm.katz import good_turing, score_texts
 from engagekit.llm.licences import NAMES, SENTENCES, apply_rules, recognise
 from engagekit.llm.main_text import extract
@@ -47,7 +48,10 @@ def test_benchmark_passages(spark):
     assert without_benchmark_passages(documents(spark, rows), spark.createDataFrame([], ITEM)).count() == len(rows)
 
 
-def test_language_model(spark):
+@pytest.mark.parametrize("frequent, shard", [(1 << 17, 1 << 22), (40, 2000), (0, 5000)])
+def test_language_model(spark, monkeypatch, frequent, shard):
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
+    monkeypatch.setattr(katz, "SHARD", shard)
     rows = [r for r in texts() if r[0] is not None][:-1]
     found = {r.id: r for r in score_texts(documents(spark, rows), F.col("doc_id") % 4 != 1).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for i, t in rows}
@@ -72,9 +76,11 @@ def test_language_model(spark):
             return kept(pairs[h, w], shares) * (1 - rest) / seen[h]
         return rest / (1 - followers[h]) * one.get(w, unknown)
 
+    base = lambda w: math.log10((words[w] + 1) / (total + len(words) + 1))
     assert sum(chance("same", w) for w in [*words, "never seen"]) == pytest.approx(1)
     for i, t in tokens.items():
         assert found[i].score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip([None, *t[:-1]], t)), abs=1e-6)
+        assert found[i].base_score == pytest.approx(sum(map(base, t)), abs=1e-6)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(t), sum(w in words for w in t), total)
     assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
