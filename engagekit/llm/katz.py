@@ -1,8 +1,8 @@
 """A Katz backoff language model over word pairs, and the scores it gives.
 
 Pairs and the occurrences to be scored are many times the size of the text if
-each is a row.  They travel as arrays instead: one row holds all pairs of a
-block of documents that belong to one shard.
+each is a row.  They travel as packed arrays instead: one row holds all pairs of
+a block of documents that belong to one shard.
 
 With P1 the probability of a word by itself and a(h) the backoff weight after h,
 log P(w | h) is
@@ -43,6 +43,8 @@ FREQUENT = 1 << 17
 PASSES = 4
 #: Tokens of the corpus for each shard.
 SHARD = 1 << 22
+#: What the packed arrays of each column hold.
+KINDS = {c: np.uint64 for c in ("before", "word", "pair", "keys", "histories")} | {c: np.int16 for c in ("owner", "history_owner")} | {"n": np.int64, "word_n": np.int64, "sums": np.float64}
 #: Bytes of text whose pairs are counted together.
 BLOCK = 1 << 20
 
@@ -82,13 +84,15 @@ def _dealt(shards: int, columns: dict[str, tuple[np.ndarray, list[np.ndarray]]])
 
 
 def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))
+    """Packed arrays: the bytes of values[at[i]:at[i + 1]] for each i."""
+    ends = pa.py_buffer((at * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _values(table: pa.Table, column: str) -> np.ndarray:
-    """All lists of a column, one after the other."""
-    values = table.column(column).combine_chunks().flatten().to_numpy()
-    return values.view(np.uint64) if column in ("before", "word", "pair", "keys", "histories") else values
+def _values(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    """All packed arrays of a column, one after the other."""
+    data, at = packed.flat(table.column(column))
+    return data[at[0] : at[-1]].view(KINDS[column])
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,10 +108,20 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts; a word is known by its 64-bit hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for _, _, words, _ in _tokens(batch.column("text")):
-                word, n = np.unique(words, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+                held.append(words)
+                size += len(words)
+                if size > SHARD:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        word, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -127,7 +141,7 @@ def pair_counts(texts: DataFrame, often: np.ndarray, often_n: np.ndarray, shards
                 before, pair = _pairs(words)
                 pair, first, n = np.unique(pair, return_index=True, return_counts=True)
                 before, word = before[first], words[first]
-                shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, word)[0], pair, word), [before, word, n.astype(np.int32)])})
+                shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, word)[0], pair, word), [before, word, n])})
                 yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *lists], ["shard", "before", "word", "n"])
 
     def merge(group: pa.Table) -> pa.Table:
@@ -148,8 +162,8 @@ def pair_counts(texts: DataFrame, often: np.ndarray, often_n: np.ndarray, shards
         lists = [_lists(a[order], at) for a in (before, pair, n, word_n)]
         return pa.table([pa.array(range(PASSES), pa.int32()), *lists, pa.array(times, pa.list_(pa.int64()))], ["part", "before", "pair", "n", "word_n", "times"])
 
-    parts = texts.select("text").mapInArrow(collect, "shard int, before array<long>, word array<long>, n array<int>")
-    return parts.groupBy("shard").applyInArrow(merge, "part int, before array<long>, pair array<long>, n array<long>, word_n array<long>, times array<long>")
+    parts = texts.select("text").mapInArrow(collect, "shard int, before binary, word binary, n binary")
+    return parts.groupBy("shard").applyInArrow(merge, "part int, before binary, pair binary, n binary, word_n binary, times array<long>")
 
 
 def good_turing(times: dict[int, int]) -> list[float]:
@@ -239,7 +253,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         """The discounted count and the followers' P1 of the frequent words."""
         sums = np.zeros((2, len(often)))
         for batch in batches:
-            before, n, word_n = (_values(pa.table(batch), c) for c in ("before", "n", "word_n"))
+            before, n, word_n = (_values(batch, c) for c in ("before", "n", "word_n"))
             known, place = _find(often, before)
             for row, add in zip(sums, (_discounted(n[known], model.pair_shares), model.alone(word_n[known]))):
                 row += np.bincount(place, add, len(often))
@@ -253,7 +267,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     def deal_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            before, *more = (_values(pa.table(batch), c) for c in ("before", "pair", "n", "word_n"))
+            before, *more = (_values(batch, c) for c in ("before", "pair", "n", "word_n"))
             shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, before)[0], more[0], before), [before, *more])})
             yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *lists], ["shard", "before", "pair", "n", "word_n"])
 
@@ -274,9 +288,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                         "pairs": (np.where(known, pair, before), [pair, owner]), "histories": (before[~known], [before[~known], owner[~known]]),
                     })
                     n = len(shard)
-                    yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array(block.repeat(n)), *lists, pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.float64()))], columns)
+                    yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array(block.repeat(n)), *lists, pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.binary())], columns)
                     nothing = [pa.nulls(1, c.type) for c in lists]
-                    own = [pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([np.concatenate(sums)], pa.list_(pa.float64()))]
+                    own = [pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([np.concatenate(sums).tobytes()])]
                     yield pa.RecordBatch.from_arrays([pa.array(block.view(np.uint64) % np.uint64(shards), pa.int32()), pa.array(block), *nothing, *own], columns)
 
         return deal
@@ -296,28 +310,28 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         pair, gains = pair[order], gains[order]
         blocks, ids, sums = [], [], []
         for row in range(len(rows)):
-            get = lambda c: rows.column(c)[row]
-            if get("ids").is_valid:
-                ids.append(get("ids").values)
-                sums.append(get("sums").values)
+            get = lambda c: np.frombuffer(rows.column(c)[row].as_buffer(), KINDS[c])
+            named = rows.column("ids")[row]
+            ids.append(named.values if named.is_valid else None)
+            if named.is_valid:
+                sums.append(rows.column("sums")[row].as_py())
             else:
-                owner, other = get("owner").values.to_numpy(), get("history_owner").values.to_numpy()
+                owner, other = get("owner"), get("history_owner")
                 texts = int(max(owner.max(initial=-1), other.max(initial=-1))) + 1
-                hit, place = _find(pair, get("keys").values.to_numpy().view(np.uint64))
+                hit, place = _find(pair, get("keys"))
                 value = np.bincount(owner[hit], gains[place], texts)
-                hit, place = _find(history, get("histories").values.to_numpy().view(np.uint64))
+                hit, place = _find(history, get("histories"))
                 more = [np.bincount(other[hit], a[place], texts) for a in adds]
-                ids.append(None)
-                sums.append(pa.array(np.concatenate([value + more[0], *more[1:], np.zeros(texts)])))
-            blocks.append(get("block").as_py())
-        return pa.table([pa.array(blocks, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.list_(pa.float64()))], ["block", "ids", "sums"])
+                sums.append(np.concatenate([value + more[0], *more[1:], np.zeros(texts)]).tobytes())
+            blocks.append(rows.column("block")[row].as_py())
+        return pa.table([pa.array(blocks, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.binary())], ["block", "ids", "sums"])
 
     def total_up(parts: pa.Table) -> pa.Table:
         """Add up what all shards say about the texts of a block."""
         named = [i.values for i in parts.column("ids") if i.is_valid]
         sums = np.zeros((4, len(named[0])))
         for part in parts.column("sums"):
-            values = part.values.to_numpy().reshape(4, -1)
+            values = np.frombuffer(part.as_buffer()).reshape(4, -1)
             sums[:, : values.shape[1]] += values
         return pa.table([named[0], *map(pa.array, sums / len(named))], names)  # blocks that are equal share a name
 
@@ -326,10 +340,10 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     done = []
     for part in range(PASSES):
         sent = texts.select("id", "text").mapInArrow(
-            deal_texts(part), "shard int, block long, keys array<long>, owner array<smallint>, histories array<long>, history_owner array<smallint>, ids array<long>, sums array<double>"
+            deal_texts(part), "shard int, block long, keys binary, owner binary, histories binary, history_owner binary, ids array<long>, sums binary"
         )
-        known = pairs.where(F.col("part") == part).select("before", "pair", "n", "word_n").mapInArrow(deal_pairs, "shard int, before array<long>, pair array<long>, n array<long>, word_n array<long>")
-        sums = sent.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(add_up, "block long, ids array<long>, sums array<double>")
+        known = pairs.where(F.col("part") == part).select("before", "pair", "n", "word_n").mapInArrow(deal_pairs, "shard int, before binary, pair binary, n binary, word_n binary")
+        sums = sent.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(add_up, "block long, ids array<long>, sums binary")
         done.append(scratch.keep(sums.groupBy("block").applyInArrow(total_up, "id long, value double, base double, known double, tokens double")))
     scratch.drop(pairs)
     # Each pass has every text once, so that the mean over passes is a part of the sum.
