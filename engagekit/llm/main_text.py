@@ -54,10 +54,10 @@ LABELLED = [
     (80, 0.0, 40, 0.0, 60, 0.0, 1, 0, 0), (12, 0.0, 90, 0.0, 15, 0.0, 1, 1, 0), (25, 0.0, 4, 0.0, 30, 0.0, 1, 1, 0), (5, 0.4, 70, 0.0, 0, 0.0, 1, 0, 0), (120, 0.0, 3, 0.0, 2, 1.0, 1, 0, 0),
     (1, 0.0, 30, 0.0, 50, 0.0, 0, 1, 1), (8, 0.0, 4, 0.0, 70, 0.0, 0, 1, 1), (70, 0.0, 8, 0.0, 55, 0.0, 0, 1, 1), (55, 0.2, 70, 0.0, 3, 0.0, 0, 1, 1), (3, 0.0, 55, 0.1, 0, 0.0, 0, 1, 1),
     (2, 0.0, 1, 1.0, 2, 0.0, 0, 1, 1), (40, 0.5, 60, 0.0, 45, 0.0, 0, 1, 1), (6, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1), (15, 0.3, 20, 0.0, 20, 0.0, 0, 1, 1), (4, 0.25, 20, 0.0, 90, 0.0, 0, 1, 1),
-    (1, 1.0, 80, 0.0, 1, 1.0, 0, 1, 0), (3, 1.0, 1, 1.0, 2, 1.0, 0, 1, 0), (6, 0.9, 40, 0.0, 7, 1.0, 0, 1, 0), (5, 1.0, 6, 0.9, 0, 0.0, 0, 1, 0), (2, 1.0, 45, 0.0, 50, 0.0, 0, 1, 0),
+    (1, 1.0, 80, 0.0, 1, 1.0, 0, 1, 1), (3, 1.0, 1, 1.0, 2, 1.0, 0, 1, 1), (6, 0.9, 40, 0.0, 7, 1.0, 0, 1, 1), (5, 1.0, 6, 0.9, 0, 0.0, 0, 1, 1), (2, 1.0, 45, 0.0, 50, 0.0, 0, 1, 1),
     (60, 0.0, 5, 0.0, 70, 0.0, 0, 0, 1), (45, 0.1, 60, 0.0, 30, 0.0, 0, 0, 1), (30, 0.0, 45, 0.1, 8, 0.5, 0, 0, 1), (7, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (12, 0.0, 60, 0.0, 45, 0.0, 0, 0, 1),
     (18, 0.0, 30, 0.0, 25, 0.0, 0, 0, 1), (100, 0.2, 0, 0.0, 0, 0.0, 0, 0, 1), (4, 0.0, 50, 0.0, 60, 0.0, 0, 0, 1), (25, 0.0, 6, 0.0, 3, 1.0, 0, 0, 1), (22, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1),
-    (50, 0.9, 0, 0.0, 60, 0.0, 1, 0, 0), (45, 0.5, 70, 0.0, 5, 0.0, 1, 1, 0), (60, 1.0, 5, 0.0, 40, 0.0, 0, 0, 0), (90, 0.6, 80, 0.0, 10, 0.0, 1, 0, 0), (44, 0.95, 30, 0.0, 4, 0.0, 0, 1, 0),
+    (50, 0.9, 0, 0.0, 60, 0.0, 1, 0, 0), (45, 0.5, 70, 0.0, 5, 0.0, 1, 1, 0), (60, 1.0, 5, 0.0, 40, 0.0, 0, 0, 0), (90, 0.6, 80, 0.0, 10, 0.0, 1, 0, 0), (44, 0.95, 30, 0.0, 4, 0.0, 0, 1, 1),
     (12, 0.5, 3, 1.0, 70, 0.0, 1, 0, 0), (9, 0.6, 0, 0.0, 55, 0.0, 1, 0, 0), (5, 0.5, 60, 0.0, 48, 0.0, 1, 1, 0), (14, 0.4, 20, 0.0, 80, 0.0, 1, 0, 0), (8, 0.45, 1, 1.0, 65, 0.0, 1, 0, 0),
     (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (5, 0.8, 30, 0.0, 6, 0.8, 0, 0, 0), (4, 0.0, 3, 1.0, 5, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 4, 0.0, 0, 0, 0),
     (3, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0), (8, 0.5, 2, 1.0, 3, 1.0, 0, 0, 0), (20, 0.9, 4, 1.0, 25, 0.8, 0, 0, 0), (30, 0.7, 20, 0.9, 5, 0.0, 0, 0, 0), (5, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0),
@@ -222,17 +222,29 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
 
 
 def extract(page: str | None) -> str:
-    """The article of a page, one line for each of its blocks."""
+    """The article of a page, one line for each of its blocks.
+
+    On a page that marks no article, a short block is hard to tell by itself: it
+    belongs to the text if it follows or leads to a block that does, and so does a
+    link between two such blocks.  If no block is text by itself, all are that
+    aren't linked and don't stand beside the text."""
     found = blocks(page or "")
     size = [(0, 0.0), *[b[1:3] for b in found], (0, 0.0)]
     kept = []
-    for i, (text, n, share, aside, article) in enumerate(found):
+    for i, (_, n, share, aside, article) in enumerate(found):
         features, node = (n, share, *size[i], *size[i + 2], aside, article), tree()
         while not isinstance(node, int):
             node = node[2] if features[node[0]] <= node[1] else node[3]
-        if node:
-            kept.append(text)
-    return "\n".join(kept)
+        kept.append(bool(node))
+    if not any(b[4] for b in found):
+        plain = [not aside and share < 0.5 and any(map(str.isalnum, text)) for text, _, share, aside, _ in found]
+        if not any(kept):
+            kept = plain
+        for order in (range(1, len(found)), range(len(found) - 2, -1, -1)):
+            for i in order:
+                kept[i] = kept[i] or plain[i] and kept[i - order.step]
+        kept = [k or 0 < i < len(found) - 1 and not found[i][3] and kept[i - 1] and kept[i + 1] for i, k in enumerate(kept)]
+    return "\n".join(b[0] for b, k in zip(found, kept) if k)
 
 
 def main_text(page: Column) -> Column:

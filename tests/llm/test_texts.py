@@ -14,7 +14,7 @@ from engagekit.llm.decontaminate import find_benchmark_passages, without_benchma
 from engagekit.llm import katz
 from engagekit.llm.katz import good_turing, score_texts
 from engagekit.llm.licences import NAMES, SENTENCES, apply_rules, recognise
-from engagekit.llm.main_text import extract
+from engagekit.llm.main_text import extract, main_text
 from engagekit.llm.mixture import mix_sources, word_count
 from engagekit.llm.quality import fit_quality_model, keep_good_documents, quality_score
 from tests.llm.corpus import SCHEMA, documents, texts
@@ -147,6 +147,29 @@ def test_page_text_behind_open_elements(page):
     assert extract(page.format("".join(f"<p>{line}</p>" for line in text))) == "\n".join(text)
 
 
+LONG = "The river rose by two metres during the night and flooded the lower streets of the town, where people had gone to bed."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><h2><a href=1>Rivers</a></h2><p>{LONG}</p><ul><li><a href=2>Maps</a><li><a href=3>Water levels</a></ul><p>It was cold.</article>", f"Rivers\n{LONG}\nMaps\nWater levels\nIt was cold."),
+    (f"<article><p>{LONG}</p><blockquote><a href=1>{LONG}</a></blockquote></article>", f"{LONG}\n{LONG}"),
+    ("<body><p>Hello there.</p></body>", "Hello there."), ("<body><nav><a href=1>Home</a></nav><h1>Hello</h1><p>Be well.</p><footer>Us</footer></body>", "Hello\nBe well."),
+    (f"<div><a href=1>Home</a></div><div><a href=2>News</a></div><h1>Rivers</h1><p>{LONG}</p><p>It was cold.</p><ul><li>Mud<li>Ice</ul><p>{LONG}</p><h2><a href=3>More</a></h2><p>{LONG}</p>",
+     f"Rivers\n{LONG}\nIt was cold.\nMud\nIce\n{LONG}\nMore\n{LONG}"),
+    (f"<article><p>{LONG}</p><div class=share><a href=1>Send</a></div><aside>Buy boats.</aside></article>", LONG),
+])
+def test_page_text_keeps_short_and_linked_blocks(page, text):
+    # Invented pages.
+    assert extract(page) == text
+
+
+def test_pages_on_spark(spark):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>Hello there.</p>"), (3, "<p>Hello there.</p>")], "page_id long, text string")
+    found = pages.select("page_id", main_text(F.col("text")).alias("t"))
+    assert sorted(map(tuple, found.collect())) == [(1, ""), (2, ""), (3, "Hello there."), (3, "Hello there.")]
+    assert found.limit(0).count() == 0
+
+
 def test_licences():
     bsd = " ".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
     wrapped = SENTENCES["mit-grant"].replace(" software ", "\n * software ") + "\n *\n * " + SENTENCES["mit-condition"]
