@@ -246,7 +246,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     often, often_n = often[order], top["n"].to_numpy(np.int64)[order]
 
     shards = max(1, total // SHARD)
-    pairs = scratch.keep(pair_counts(training, often, often_n, shards), by="part")
+    # All parts are counted at once, so each shard of the counts is a part of one below.
+    pairs = scratch.keep(pair_counts(training, often, often_n, PASSES * shards), by="part")
     model = Chances(total, types, math.log10(unknown), (1 - unknown) / mass if mass else 0.0, shares, good_turing_of(pairs))
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
