@@ -40,11 +40,11 @@ LARGEST_DISCOUNTED = 5
 #: dealt out one by one, those of other words together.
 FREQUENT = 1 << 17
 #: Parts of the first words that are scored one after the other.
-PASSES = 4
+PASSES = 3
 #: Tokens of the corpus for each shard.
 SHARD = 1 << 22
 #: What the packed arrays of each column hold.
-KINDS = {c: np.uint64 for c in ("before", "word", "pair", "keys", "histories")} | {c: np.int16 for c in ("owner", "history_owner")} | {"n": np.int64, "word_n": np.int64, "sums": np.float64}
+KINDS = {c: np.uint64 for c in ("before", "word", "pair", "keys", "histories")} | {c: np.int16 for c in ("owner", "history_owner")} | {"seen": np.int32, "n": np.int64, "word_n": np.int64, "sums": np.float64}
 #: Bytes of text whose pairs are counted together.
 BLOCK = 1 << 20
 
@@ -59,10 +59,14 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield i, j, words, np.repeat(np.arange(j - i), np.diff(first) + 1)
 
 
-def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each, and a key for both together."""
-    before = np.concatenate([[END], words[:-1]])
-    return before, packed.scramble(before * np.uint64(packed.BASE) + words)
+def _before(words: np.ndarray) -> np.ndarray:
+    """The word before each."""
+    return np.concatenate([[END], words[:-1]])
+
+
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A key for two words together."""
+    return packed.scramble(before * np.uint64(packed.BASE) + words)
 
 
 def _part(before: np.ndarray) -> np.ndarray:
@@ -138,15 +142,15 @@ def pair_counts(texts: DataFrame, often: np.ndarray, often_n: np.ndarray, shards
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, words, _ in _tokens(batch.column("text")):
-                before, pair = _pairs(words)
-                pair, first, n = np.unique(pair, return_index=True, return_counts=True)
+                before = _before(words)
+                pair, first, n = np.unique(_pair(before, words), return_index=True, return_counts=True)
                 before, word = before[first], words[first]
-                shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, word)[0], pair, word), [before, word, n])})
-                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *lists], ["shard", "before", "word", "n"])
+                shard, lists = _dealt(shards, {"pairs": (np.where(_find(often, word)[0], pair, word), [before, word, n.astype(np.int32)])})
+                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *lists], ["shard", "before", "word", "seen"])
 
     def merge(group: pa.Table) -> pa.Table:
-        before, word, n = (_values(group, c) for c in ("before", "word", "n"))
-        pair = packed.scramble(before * np.uint64(packed.BASE) + word)
+        before, word, n = (_values(group, c) for c in ("before", "word", "seen"))
+        pair = _pair(before, word)
         order = np.argsort(pair)
         cuts = np.flatnonzero(np.concatenate([[True], pair[order][1:] != pair[order][:-1]]))
         n, kept = np.add.reduceat(n[order].astype(np.int64), cuts), order[cuts]
@@ -162,7 +166,7 @@ def pair_counts(texts: DataFrame, often: np.ndarray, often_n: np.ndarray, shards
         lists = [_lists(a[order], at) for a in (before, pair, n, word_n)]
         return pa.table([pa.array(range(PASSES), pa.int32()), *lists, pa.array(times, pa.list_(pa.int64()))], ["part", "before", "pair", "n", "word_n", "times"])
 
-    parts = texts.select("text").mapInArrow(collect, "shard int, before binary, word binary, n binary")
+    parts = texts.select("text").mapInArrow(collect, "shard int, before binary, word binary, seen binary")
     return parts.groupBy("shard").applyInArrow(merge, "part int, before binary, pair binary, n binary, word_n binary, times array<long>")
 
 
@@ -277,9 +281,10 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
             """Sums for frequent first words; all pairs, and the other first words, by shard."""
             for batch in batches:
                 for i, j, words, owner in _tokens(batch.column("text")):
-                    before, pair = _pairs(words)
+                    before = _before(words)
                     here = _part(before) == part
-                    before, pair, owner = before[here], pair[here], owner[here].astype(np.int16)
+                    before, owner = before[here], owner[here].astype(np.int16)
+                    pair = _pair(before, words[here])
                     known, place = _find(often, before)
                     sums = [*(np.bincount(owner[known], add[place], j - i) for add in often_adds), np.bincount(owner, minlength=j - i).astype(float)]
                     ids = batch.column("id").slice(i, j - i)
