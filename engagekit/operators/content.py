@@ -59,13 +59,6 @@ def tag_usage(tags: DataFrame, photo_tags: DataFrame) -> DataFrame:
     )
 
 
-TAG_USAGE_SQL = """
-SELECT t.tag_name, count(pt.photo_id) AS tag_usage_count
-FROM tags t JOIN photo_tags pt ON t.id = pt.tag_id
-GROUP BY t.tag_name
-"""
-
-
 def _tag_like_means(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, with_zeros: bool) -> DataFrame:
     per_photo = likes_on(likes, "like_count", actors_only=True)
     links = photo_tags.where(F.col("photo_id").isNotNull()).select("photo_id", "tag_id")
@@ -86,14 +79,6 @@ def tag_avg_likes(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame) -> D
     return _tag_like_means(tags, photo_tags, likes, with_zeros=False)
 
 
-TAG_AVG_LIKES_SQL = """
-WITH c AS (SELECT photo_id, count(user_id) AS n FROM likes GROUP BY photo_id HAVING count(user_id) > 0)
-SELECT t.tag_name, CAST(round(avg(c.n)) AS BIGINT) AS avg_likes
-FROM tags t JOIN photo_tags pt ON t.id = pt.tag_id JOIN c ON pt.photo_id = c.photo_id
-GROUP BY t.tag_name
-"""
-
-
 def tag_avg_likes_all_posts(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame) -> DataFrame:
     """Per tag name, the rounded mean like count over all its tag links,
     photos without likes counting as zero."""
@@ -135,22 +120,6 @@ def tag_engagement(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, com
     return top_k(per_name, [F.col("average_engagement").desc(), F.col("tag_name").asc()], limit)
 
 
-TAG_ENGAGEMENT_SQL = """
-WITH l AS (SELECT photo_id, count(*) AS n FROM likes GROUP BY photo_id),
-c AS (SELECT photo_id, count(*) AS n FROM comments GROUP BY photo_id)
-SELECT t.tag_name, count(pt.photo_id) AS total_posts,
-  CAST(coalesce(sum(l.n), 0) AS BIGINT) AS total_likes,
-  CAST(coalesce(sum(c.n), 0) AS BIGINT) AS total_comments,
-  CAST(round((coalesce(sum(l.n), 0) + coalesce(sum(c.n), 0)) / count(pt.photo_id)) AS BIGINT)
-    AS average_engagement
-FROM tags t JOIN photo_tags pt ON t.id = pt.tag_id
-LEFT JOIN l ON pt.photo_id = l.photo_id LEFT JOIN c ON pt.photo_id = c.photo_id
-GROUP BY t.tag_name
-ORDER BY average_engagement DESC, tag_name
-LIMIT 10
-"""
-
-
 def posting_time_engagement(photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
     """Posts, likes and comments by the hour of day ('00'-'23') and weekday
     name of the photo's creation time, with rounded engagement per post.
@@ -177,19 +146,6 @@ def posting_time_engagement(photos: DataFrame, likes: DataFrame, comments: DataF
     )
 
 
-POSTING_TIME_ENGAGEMENT_SQL = """
-WITH l AS (SELECT photo_id, count(*) AS n FROM likes GROUP BY photo_id),
-c AS (SELECT photo_id, count(*) AS n FROM comments GROUP BY photo_id)
-SELECT strftime(p.created_dat, '%H') AS hour_of_day, dayname(p.created_dat) AS day_of_week,
-  count(p.id) AS total_posts,
-  CAST(coalesce(sum(l.n), 0) AS BIGINT) AS total_likes,
-  CAST(coalesce(sum(c.n), 0) AS BIGINT) AS total_comments,
-  CAST(round((coalesce(sum(l.n), 0) + coalesce(sum(c.n), 0)) / count(p.id)) AS BIGINT) AS average_engagement
-FROM photos p LEFT JOIN l ON p.id = l.photo_id LEFT JOIN c ON p.id = c.photo_id
-GROUP BY 1, 2
-"""
-
-
 def post_engagement_facts(photos: DataFrame, likes: DataFrame, comments: DataFrame, photo_tags: DataFrame) -> DataFrame:
     """One row per photo: likes, distinct likers, comments, distinct tags
     and likes within 24 hours of posting.

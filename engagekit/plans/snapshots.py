@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import audiences, content, graph, quality, users
-from engagekit.session import run_dir
+from engagekit.session import job_dir, run_dir
 from engagekit.sources import TABLES, Network, check_files, read_table, table_path, write_snapshot
 
 
@@ -30,11 +30,12 @@ def _count_of(spark: SparkSession, name: str, path: str, label: str = "table_nam
 def load_network(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Check every file of all seven tables against its schema, then write one typed
     snapshot per table under ``out_dir``.  Any mismatch fails the job
-    before anything is written.  Returns (table_name, row_count) of the
+    before anything is written.  Columns beyond the schema are kept, also those
+    that only some files of a table have.  Returns (table_name, row_count) of the
     written snapshots."""
-    frames = {name: read_table(spark, folder, name) for name in TABLES}
     for name in TABLES:
         check_files(spark, folder, name)
+    frames = {name: read_table(spark, folder, name, every_column=True) for name in TABLES}
     for name, df in frames.items():
         write_snapshot(df, table_path(out_dir, name))
     return reduce(DataFrame.unionByName, [_count_of(spark, n, table_path(out_dir, n)) for n in TABLES])
@@ -123,9 +124,16 @@ def engagement_report_refresh(spark: SparkSession, folder: str, out_dir: str, pa
         ]
         for done in pending:
             done.result()
-    return reduce(
-        DataFrame.unionByName, [_count_of(spark, n, f"{out_dir}/{n}", "report_name") for n in REPORTS]
-    )
+    counts = reduce(DataFrame.unionByName, [_count_of(spark, n, f"{out_dir}/{n}", "report_name") for n in REPORTS])
+    write_snapshot(counts.coalesce(1), f"{out_dir}/complete")
+    return spark.read.parquet(f"{out_dir}/complete")
+
+
+def latest_reports(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the newest complete refresh of a network's reports, if any."""
+    runs = spark._jvm.org.apache.hadoop.fs.Path(f"{job_dir(spark, 'engagement_report_refresh', folder)}/run-*/complete/_SUCCESS")
+    found = runs.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(runs) or []
+    return max((f.getPath().getParent().getParent().toString() for f in found), default=None)
 
 
 def engagement_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,34 +143,3 @@ def engagement_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame
 LOAD_NETWORK_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in TABLES
 )
-
-
-def _report_sql() -> str:
-    sources = {
-        "user_activity": users.USER_ACTIVITY_SQL,
-        "avg_tags_per_post": content.AVG_TAGS_PER_POST_SQL,
-        "username_engagement_rank": users.USERNAME_ENGAGEMENT_RANK_SQL,
-        "follow_counts": graph.FOLLOW_COUNTS_SQL,
-        "avg_post_engagement": users.AVG_POST_ENGAGEMENT_SQL,
-        "users_never_liked": users.USERS_NEVER_LIKED_SQL,
-        "tag_usage": content.TAG_USAGE_SQL,
-        "user_tag_interests": audiences.USER_TAG_INTERESTS_SQL,
-        "user_totals": users.USER_TOTALS_SQL,
-        "user_engagement_rank": users.USER_ENGAGEMENT_RANK_SQL,
-        "tag_avg_likes": content.TAG_AVG_LIKES_SQL,
-        "follow_backs": graph.FOLLOW_BACKS_SQL,
-        "loyal_users": users.LOYAL_USERS_SQL,
-        "least_active_users": users.LEAST_ACTIVE_USERS_SQL,
-        "tag_engagement": content.TAG_ENGAGEMENT_SQL,
-        "posting_time_engagement": content.POSTING_TIME_ENGAGEMENT_SQL,
-        "influencer_candidates": audiences.INFLUENCER_CANDIDATES_SQL,
-        "user_segments": audiences.USER_SEGMENTS_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql.strip()})) AS row_count"
-        for name, sql in sources.items()
-    )
-
-
-# Row counts the report refresh must write: each report's own SQL, counted.
-ENGAGEMENT_REPORT_REFRESH_SQL = _report_sql()

@@ -82,9 +82,10 @@ def check_files(spark: SparkSession, folder: str, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(found))
 
 
-def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
-    """Read one network table; by default check it against its schema."""
-    df = spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = True, every_column: bool = False) -> DataFrame:
+    """Read one network table; by default check it against its schema.  Its columns
+    are those of one file, or with ``every_column`` those that any file has."""
+    df = spark.read.option("mergeSchema", every_column).parquet(table_path(folder, name))
     if check:
         check_schema(name, df)
     return df

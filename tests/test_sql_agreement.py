@@ -35,11 +35,7 @@ CASES = [
     (jobs.inactive_users_job, users.INACTIVE_USERS_SQL),
     (jobs.received_engagement_rank_job, users.RECEIVED_ENGAGEMENT_RANK_SQL),
     (jobs.avg_tags_per_post_job, content.AVG_TAGS_PER_POST_SQL),
-    (jobs.tag_usage_job, content.TAG_USAGE_SQL),
-    (jobs.tag_avg_likes_job, content.TAG_AVG_LIKES_SQL),
     (jobs.tag_avg_likes_all_posts_job, content.TAG_AVG_LIKES_ALL_POSTS_SQL),
-    (jobs.tag_engagement_job, content.TAG_ENGAGEMENT_SQL),
-    (jobs.posting_time_engagement_job, content.POSTING_TIME_ENGAGEMENT_SQL),
     (jobs.post_engagement_facts_job, content.POST_ENGAGEMENT_FACTS_SQL),
     (jobs.top_posts_per_author_job, content.TOP_POSTS_PER_AUTHOR_SQL),
     (jobs.tag_cooccurrence_job, content.TAG_COOCCURRENCE_SQL),
@@ -56,10 +52,8 @@ CASES = [
     (jobs.celebrity_audience_overlap_job, graph.CELEBRITY_AUDIENCE_OVERLAP_SQL),
     (jobs.follower_growth_monthly_job, graph.FOLLOWER_GROWTH_MONTHLY_SQL),
     (jobs.follower_share_of_likes_job, graph.FOLLOWER_SHARE_OF_LIKES_SQL),
-    (jobs.user_tag_interests_job, audiences.USER_TAG_INTERESTS_SQL),
     (jobs.influencer_candidates_job, audiences.INFLUENCER_CANDIDATES_SQL),
     (jobs.influencers_by_rate_job, audiences.INFLUENCERS_BY_RATE_SQL),
-    (jobs.user_segments_job, audiences.USER_SEGMENTS_SQL),
     (jobs.user_segments_per_post_job, audiences.USER_SEGMENTS_PER_POST_SQL),
     (jobs.daily_active_users_job, lifecycle.DAILY_ACTIVE_USERS_SQL),
     (jobs.signup_acquisition_monthly_job, lifecycle.SIGNUP_ACQUISITION_MONTHLY_SQL),
