@@ -180,10 +180,11 @@ def learn_languages(docs: DataFrame, per_language: int = 4000, text_col: str = "
     the choice costs the same for any number of documents."""
     text, lang = F.col(text_col), F.col(lang_col)
     known = docs.where(lang.isNotNull())
+    # One row for each language, so that no text is shuffled before the choice.
     many = known.groupBy(lang.alias("lang")).agg((per_language / F.count(F.lit(1))).alias("share"))
     start = lambda k: F.pmod(F.xxhash64(text, F.lit(k)), F.greatest(F.lit(1), F.length(text) - WINDOW // 2)).cast("int") + 1
     windows = F.array(*[text.substr(start(k), F.lit(WINDOW)) for k in range(4)])
-    near = known.select(lang.alias("lang"), F.xxhash64(text).alias("h"), windows.alias("windows")).join(many, "lang").where(F.abs(F.col("h") / float(1 << 63)) < F.col("share"))
+    near = known.select(lang.alias("lang"), F.xxhash64(text).alias("h"), windows.alias("windows")).join(F.broadcast(many), "lang").where(F.abs(F.col("h") / float(1 << 63)) < F.col("share"))
     near = near.select("lang", "h", F.explode("windows").alias("text")).where(has_letter("text")).distinct()
     rows = sorted(top_k_per_group(near, ["lang"], [F.col("h"), F.col("text")], per_language).select("lang", "text").collect())
     return train([r.text for r in rows], [r.lang for r in rows])
