@@ -9,7 +9,7 @@ pair instead of self-joining the edge table.
 
 from __future__ import annotations
 
-import itertools
+import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -372,22 +372,23 @@ def follow_graph_components(follows: DataFrame) -> DataFrame:
 
 def follower_pagerank(
     follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-    checkpoint_every: int = 10,
+    rounds: int = 10,
 ) -> DataFrame:
     """PageRank of every account on the distinct follow edges (self-follows
     dropped): a follow passes score to the followee, accounts without
     outgoing edges spread theirs evenly, and scores sum to 1.
 
-    Power iteration goes on until no score changes by more than
-    ``tolerance * (1 - d) / N`` in a round.  Every account has at least
-    (1 - d) / N of its own, so each score is then settled relative to itself.  The weighted edge table is
-    hash-partitioned on its source once, into ``spark.sql.shuffle.partitions``
-    parts, and reused; each round shuffles only the partial sums per
-    followee (combined map-side, so the celebrity's inflow is reduced before
-    the shuffle) and reads two numbers (dangling mass and change) on the
-    driver.  Rounds are cached and checkpointed every ``checkpoint_every``
-    rounds to the shared checkpoint folder, so lineage stays short and a
-    lost executor recomputes at most that many rounds."""
+    What accounts without outgoing edges spread reaches all alike, so it only
+    scales the scores: it is left out of the rounds, and the result is brought to a
+    sum of 1 at the end.  Rounds then need nothing from the driver, and ``rounds`` of
+    them run as one job, whose result is checkpointed to the shared folder.
+
+    They go on until no score changes by more than ``tolerance * (1 - d)`` in a
+    round.  Every account has at least 1 - d of its own, so each score is then
+    settled relative to itself.  The weighted edge table is hash-partitioned on its
+    source once, into ``spark.sql.shuffle.partitions`` parts, and reused; each round
+    shuffles only the partial sums per followee (combined map-side, so the
+    celebrity's inflow is reduced before the shuffle)."""
     spark = follows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = distinct_edges(follows).select("src", "dst")
@@ -405,60 +406,31 @@ def follower_pagerank(
     weighted = checkpoint_dataframe(
         weighted.repartition(parts, "node", "__salt").sortWithinPartitions("node", "__salt")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    # Nodes and their out-edge flag come from the checkpointed edges, so the
-    # raw follows are de-duplicated only once.
-    ranks = (
-        weighted.select("node", F.lit(True).alias("has_out"))
-        .unionByName(weighted.select(F.col("dst").alias("node"), F.lit(False).alias("has_out")))
-        .groupBy("node")
-        .agg(F.max("has_out").alias("has_out"))
-    )
-    stats = ranks.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
-    n = stats[0]
-    if n == 0:
-        weighted.unpersist()
-        return spark.createDataFrame([], "user_id long, score double")
-    ranks = checkpoint_dataframe(ranks.withColumn("score", F.lit(1.0 / n)))
-    dangling = stats[1] / n
-    stop = tolerance * (1.0 - damping) / n
-    cached: DataFrame | None = None
-    for i in itertools.count(1):
-        base = (1.0 - damping) / n + damping * dangling / n
+    # Nodes come from the checkpointed edges, so the raw follows are de-duplicated only once.
+    nodes = weighted.select("node").unionByName(weighted.select(F.col("dst").alias("node"))).distinct()
+    ranks = checkpoint_dataframe(nodes.withColumn("score", F.lit(1.0)))
+
+    def step(ranks: DataFrame) -> DataFrame:
         # One pass over ranks: each account row joined to its out-edges
         # emits itself (to carry its old score) and a share for each followee.
         # Reading ranks once per round keeps the plan growing linearly.  A
         # hot account's row is copied once per salt; its own row then comes
         # out several times, which the max() below absorbs.
         joined = copy_for_salts(ranks, "node", hot).join(weighted, ["node", "__salt"], "left")
-        emitted = joined.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("node"), F.col("has_out"), F.col("score").alias("old"), F.lit(0.0).alias("share")),
-                    F.struct(
-                        F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("has_out"),
-                        F.lit(None).cast("double").alias("old"), (F.col("score") * F.col("w")).alias("share"),
-                    ),
-                )
-            ).alias("e")
-        ).select("e.*").where(F.col("node").isNotNull())
-        merged = emitted.groupBy("node").agg(
-            F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.sum("share").alias("inflow")
-        )
-        score = F.lit(base) + F.lit(damping) * F.col("inflow")
-        new = merged.select("node", "has_out", score.alias("score"), F.abs(score - F.col("old")).alias("delta"))
-        new = checkpoint_dataframe(new) if i % checkpoint_every == 0 else new.persist()
-        change, dangling = new.agg(
-            F.coalesce(F.max("delta"), F.lit(0.0)),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
-        ).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if i % checkpoint_every else None
-        ranks = new.drop("delta")
-        if change <= stop:
-            break
+        own = F.struct("node", F.col("score").alias("old"), F.lit(0.0).alias("share"))
+        passed = F.struct(F.col("dst").alias("node"), F.lit(None).cast("double").alias("old"), (F.col("score") * F.col("w")).alias("share"))
+        emitted = joined.select(F.explode(F.array(own, passed)).alias("e")).select("e.*").where(F.col("node").isNotNull())
+        merged = emitted.groupBy("node").agg(F.max("old").alias("old"), F.sum("share").alias("inflow"))
+        return merged.select("node", "old", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("score"))
+
+    change = math.inf
+    while change > tolerance * (1.0 - damping):
+        for _ in range(rounds):
+            ranks = step(ranks.select("node", "score"))
+        ranks = checkpoint_dataframe(ranks)
+        change, total = ranks.agg(F.coalesce(F.max(F.abs(F.col("score") - F.col("old"))), F.lit(0.0)), F.sum("score")).first()
     weighted.unpersist()
-    return ranks.select(F.col("node").alias("user_id"), "score")
+    return ranks.select(F.col("node").alias("user_id"), (F.col("score") / F.lit(total)).alias("score"))
 
 
 def follow_communities(follows: DataFrame) -> DataFrame:
