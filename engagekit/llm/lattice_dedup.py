@@ -115,6 +115,10 @@ def link_near_vectors(
     v = F.col(vector_col).cast("array<double>")
     every = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), v.alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    # The squares of extreme values have no double; their vectors are scaled, which keeps every cosine.
+    largest = F.array_max(F.transform("v", F.abs))
+    extreme = ~norm.between(1e-100, 1e100) & (largest > 0) & (largest < float("inf"))
+    every = every.withColumn("v", F.when(extreme, F.transform("v", lambda x: x / largest)).otherwise(F.col("v")))
     sound = F.col("label").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x)) & (norm > 0) & (norm < float("inf"))
     kept = scratch.keep(every.where(sound).groupBy("label", "v").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
 

@@ -76,3 +76,9 @@ def test_many_equal_vectors_share_no_row(spark):
     got = {r.id: (r.links, r.component) for r in found.collect()}
     assert len(got) == 3001 and got[4000] == (0, 4000)
     assert all(got[i] == (1999, 1) for i in range(1, 3001) if i % 3)
+
+
+def test_vectors_of_extreme_values(spark):
+    rows = [(i, [x, 2 * x, -x], 1) for i, x in enumerate([1e200, 1e200, 1e-200, 1e-200, -1e-200, 3.0])] + [(9, [1e300, float("inf"), 1.0], 1)]
+    found = {r.id: (r.links, r.component) for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {0: (4, 0), 1: (4, 0), 2: (4, 0), 3: (4, 0), 5: (4, 0), 4: (0, 4), 9: (0, 9)}
