@@ -8,12 +8,15 @@ likes are recognised against the clean like ledger, comments by id, and
 only the event months a batch touches are read for that check.  Late
 rows, hours or days behind, simply land in their own event-time partition.
 
-Results are the ledgers read through their merge functions.
+Results that hold one row for each key (counts, totals, accounts, edges) are
+stored as keyed tables, which every batch merges into; the others are read
+from the ledgers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,9 @@ from engagekit.functions import top_k_per_group
 from engagekit.operators.lifecycle import sessionize
 from engagekit.functions.columns import hour_start
 from engagekit.session import job_dir
-from engagekit.sources import read_table, table_path
+from engagekit.sources import table_path
 from engagekit.sources.schemas import COMMENTS, FOLLOWS, LIKES, PHOTOS, USERS
+from engagekit.streaming.keyed import KeyedTable
 from engagekit.streaming.ledger import (
     earlier_batches,
     file_stream,
@@ -131,28 +135,24 @@ def likes_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def photo_like_counts_stream(spark: SparkSession, likes_path: str, root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running like count and latest like time per post; every batch adds
-    the counts of its new rows, aggregated map-side so the hot post is one
-    row per task."""
-    counts = f"{root}/photo_counts"
+    """Running like count and latest like time per post, in a stored table with
+    one row for each post; every batch merges the counts of its new rows,
+    aggregated map-side so the hot post is one row per task."""
+    counts = KeyedTable(
+        spark, f"{root}/photo_counts", "photo_id long, like_count long, last_like_at timestamp_ntz", ["photo_id"],
+        [F.sum("like_count").alias("like_count"), F.max("last_like_at").alias("last_like_at")],
+    )
 
     def add_counts(new_rows: DataFrame, batch_id: int) -> None:
-        delta = new_rows.groupBy("photo_id").agg(
-            F.count(F.lit(1)).alias("like_count"), F.max("created_at").alias("last_like_at")
-        )
-        write_batch(delta, counts, batch_id)
+        counts.merge(new_rows.select("photo_id", F.lit(1).alias("like_count"), F.col("created_at").alias("last_like_at")), batch_id)
 
     ingest_likes(spark, likes_path, root, (add_counts,), max_files_per_trigger)
-    return (
-        spark.read.parquet(counts)
-        .groupBy("photo_id")
-        .agg(F.sum("like_count").cast("long").alias("like_count"), F.max("last_like_at").alias("last_like_at"))
-    )
+    return counts.read()
 
 
 def photo_like_counts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return photo_like_counts_stream(
-        spark, table_path(folder, "likes"), job_dir(spark, "photo_like_counts_stream", folder)
+        spark, table_path(folder, "likes"), job_dir(spark, "photo_like_counts", folder)
     )
 
 
@@ -227,18 +227,34 @@ def hourly_engagement_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_engagement_stream(spark, folder, job_dir(spark, "hourly_engagement_stream", folder))
 
 
+WEEKLY_COUNTS = ["likes_given", "comments_given", "likes_received", "comments_received"]
+
+
 def weekly_user_engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Per account and ISO week (labelled by its Monday): likes and comments
-    given, and received on the account's posts; each batch adds the counts
-    of its new rows to the weeks they belong to, late rows included.
-
-    What posts receive is stored per post and meets the authors only when it
-    is read, so a like counts even if it arrives before its post."""
-    given, received = f"{root}/given", f"{root}/received"
+    given, and received on the account's posts, in a stored table with one row
+    for each account and week.  Each batch merges the counts of its new rows
+    into the weeks they belong to, late rows included.
+
+    What posts receive is also kept per post and week, so that a post which
+    arrives after its likes brings them to its author."""
+    weekly = KeyedTable(
+        spark, f"{root}/weekly",
+        "user_id long, week date, likes_given long, comments_given long, likes_received long, comments_received long",
+        ["user_id", "week"], [F.sum(c).alias(c) for c in WEEKLY_COUNTS],
+    )
+    received = KeyedTable(
+        spark, f"{root}/received", "photo_id long, week date, likes long, comments long", ["photo_id", "week"],
+        [F.sum("likes").alias("likes"), F.sum("comments").alias("comments")],
+    )
+    authors = KeyedTable(
+        spark, f"{root}/authors", "photo_id long, user_id long, copies long", ["photo_id", "user_id"], [F.sum("copies").alias("copies")]
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         likes = _fresh_likes(spark, _split(batch, "like"), root, batch_id)
         comments = _fresh_comments(spark, _split(batch, "comment"), root, batch_id)
+        posts = _split(batch, "post").where(F.col("user_id").isNotNull()).select("photo_id", "user_id", F.lit(1).cast("long").alias("copies"))
         columns = ["user_id", "photo_id", "created_at"]
         rows = (
             likes.select(*columns, F.lit(1).alias("likes"), F.lit(0).alias("comments"))
@@ -246,68 +262,56 @@ def weekly_user_engagement(spark: SparkSession, folder: str, root: str) -> DataF
             .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
             .withColumn("week", F.to_date(F.date_trunc("week", "created_at")))
         )
-        for key, path in (("user_id", given), ("photo_id", received)):
-            write_batch(rows.groupBy(key, "week").agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments")), path, batch_id)
+        per_post = rows.groupBy("photo_id", "week").agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
+        # New actions on every known post, and earlier actions on new posts.
+        known = authors.read(before=batch_id).unionByName(posts)
+        credited = per_post.join(known, "photo_id").unionByName(received.read(before=batch_id).join(posts, "photo_id"))
+        none = F.lit(0)
+        given = rows.select("user_id", "week", F.col("likes").alias("likes_given"), F.col("comments").alias("comments_given"),
+                            none.alias("likes_received"), none.alias("comments_received"))
+        got = credited.select("user_id", "week", none.alias("likes_given"), none.alias("comments_given"),
+                              (F.col("likes") * F.col("copies")).alias("likes_received"),
+                              (F.col("comments") * F.col("copies")).alias("comments_received"))
+        weekly.merge(given.unionByName(got), batch_id)
+        received.merge(per_post, batch_id)
+        authors.merge(posts, batch_id)
         likes.unpersist()
         comments.unpersist()
 
-    run_to_end(_events_stream(spark, folder, ("like", "comment")), on_batch, f"{root}/_checkpoint")
-    authors = read_table(spark, folder, "photos").where(F.col("user_id").isNotNull()).select(F.col("id").alias("photo_id"), "user_id")
-    per_post = spark.read.parquet(received).groupBy("photo_id", "week").agg(
-        F.sum("likes").alias("likes_received"), F.sum("comments").alias("comments_received")
-    )
-    none = F.lit(0).cast("long")
-    by_actor = spark.read.parquet(given).select(
-        "user_id", "week", F.col("likes").alias("likes_given"), F.col("comments").alias("comments_given"),
-        none.alias("likes_received"), none.alias("comments_received"),
-    )
-    by_author = per_post.join(authors, "photo_id").select(
-        "user_id", "week", none.alias("likes_given"), none.alias("comments_given"), "likes_received", "comments_received"
-    )
-    counts = ["likes_given", "comments_given", "likes_received", "comments_received"]
-    return by_actor.unionByName(by_author).groupBy("user_id", "week").agg(*[F.sum(c).alias(c) for c in counts])
+    run_to_end(_events_stream(spark, folder, ("post", "like", "comment")), on_batch, f"{root}/_checkpoint")
+    return weekly.read()
 
 
 def weekly_user_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
-    return weekly_user_engagement(spark, folder, job_dir(spark, "weekly_engagement", folder))
+    return weekly_user_engagement(spark, folder, job_dir(spark, "weekly_user_engagement", folder))
 
 
 # --- posts, likes and comments feeds -------------------------------------------
 
 def user_totals_incremental(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Per actor: posts, distinct likes and distinct comments given, kept up
-    to date by adding each batch's increments instead of recomputing."""
-    totals = f"{root}/totals"
+    """Per actor: posts, distinct likes and distinct comments given, in a stored
+    table with one row for each actor, kept up to date by merging each batch's
+    increments instead of recomputing."""
+    totals = KeyedTable(
+        spark, f"{root}/totals", "user_id long, posts long, likes long, comments long", ["user_id"],
+        [F.sum(c).alias(c) for c in ("posts", "likes", "comments")],
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = _split(batch, "post").where(F.col("user_id").isNotNull()).select(
-            "user_id", F.lit(1).alias("p"), F.lit(0).alias("l"), F.lit(0).alias("c")
-        )
         fresh_likes = _fresh_likes(spark, _split(batch, "like"), root, batch_id)
         fresh_comments = _fresh_comments(spark, _split(batch, "comment"), root, batch_id)
-        likes = fresh_likes.where(F.col("user_id").isNotNull()).select(
-            "user_id", F.lit(0).alias("p"), F.lit(1).alias("l"), F.lit(0).alias("c")
-        )
-        comments = fresh_comments.where(F.col("user_id").isNotNull()).select(
-            "user_id", F.lit(0).alias("p"), F.lit(0).alias("l"), F.lit(1).alias("c")
-        )
-        delta = posts.unionByName(likes).unionByName(comments).groupBy("user_id").agg(
-            F.sum("p").alias("posts"), F.sum("l").alias("likes"), F.sum("c").alias("comments")
-        )
-        write_batch(delta, totals, batch_id)
+        kinds = {"posts": _split(batch, "post"), "likes": fresh_likes, "comments": fresh_comments}
+        ones = [rows.select("user_id", *[F.lit(int(k == kind)).alias(k) for k in kinds]) for kind, rows in kinds.items()]
+        totals.merge(reduce(DataFrame.unionByName, ones).where(F.col("user_id").isNotNull()), batch_id)
         fresh_likes.unpersist()
         fresh_comments.unpersist()
 
     run_to_end(_events_stream(spark, folder, ("post", "like", "comment")), on_batch, f"{root}/_checkpoint")
-    return spark.read.parquet(totals).groupBy("user_id").agg(
-        F.sum("posts").cast("long").alias("posts"),
-        F.sum("likes").cast("long").alias("likes"),
-        F.sum("comments").cast("long").alias("comments"),
-    )
+    return totals.read()
 
 
 def user_totals_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
-    return user_totals_incremental(spark, folder, job_dir(spark, "user_totals_incremental", folder))
+    return user_totals_incremental(spark, folder, job_dir(spark, "user_totals", folder))
 
 
 def activity_sessions_stream(spark: SparkSession, folder: str, root: str, gap_minutes: int = 30) -> DataFrame:
@@ -347,47 +351,42 @@ def users_upsert(spark: SparkSession, users_path: str, root: str) -> DataFrame:
     record with the latest created_at (NULL loses), then the greatest
     username (NULL last).  Rows with a NULL id go to quarantine.  The merge
     is a maximum, so replays and any batch split give the same table."""
-    accounts, quarantine = f"{root}/accounts", f"{root}/quarantine"
-
-    def best(df: DataFrame) -> DataFrame:
-        pick = F.struct(
-            F.col("created_at").isNotNull().alias("has_time"), F.col("created_at").alias("t"),
-            F.col("username").isNotNull().alias("has_name"), F.col("username").alias("name"),
-        )
-        return (
-            df.groupBy("id")
-            .agg(F.max(pick).alias("w"))
-            .select("id", F.col("w.name").alias("username"), F.col("w.t").alias("created_at"))
-        )
+    quarantine = f"{root}/quarantine"
+    latest = F.max(F.struct(
+        F.col("created_at").isNotNull().alias("has_time"), F.col("created_at").alias("created_at"),
+        F.col("username").isNotNull().alias("has_name"), F.col("username").alias("username"),
+    ))
+    accounts = KeyedTable(
+        spark, f"{root}/accounts", "id long, username string, created_at timestamp_ntz", ["id"],
+        [latest.getField(c).alias(c) for c in ("username", "created_at")],
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("id").isNull()), quarantine, batch_id)
-        write_batch(best(batch.where(F.col("id").isNotNull()).select("id", "username", "created_at")), accounts, batch_id)
+        accounts.merge(batch.where(F.col("id").isNotNull()), batch_id)
 
     run_to_end(file_stream(spark, users_path, USERS), on_batch, f"{root}/_checkpoint")
-    return best(spark.read.parquet(accounts))
+    return accounts.read()
 
 
 def users_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    return users_upsert(spark, table_path(folder, "users"), job_dir(spark, "users_upsert", folder))
+    return users_upsert(spark, table_path(folder, "users"), job_dir(spark, "accounts", folder))
 
 
 def follows_edge_merge(spark: SparkSession, follows_path: str, root: str) -> DataFrame:
     """Merge follow events into an edge table: one row per directed pair
     with its earliest non-NULL follow time (a minimum, so replays and batch
     splits do not change it)."""
-    edges = f"{root}/edges"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("follower_id", "followee_id").agg(F.min("created_at").alias("created_at"))
-        write_batch(delta, edges, batch_id)
-
-    run_to_end(file_stream(spark, follows_path, FOLLOWS), on_batch, f"{root}/_checkpoint")
-    return spark.read.parquet(edges).groupBy("follower_id", "followee_id").agg(F.min("created_at").alias("created_at"))
+    edges = KeyedTable(
+        spark, f"{root}/edges", "follower_id long, followee_id long, created_at timestamp_ntz", ["follower_id", "followee_id"],
+        [F.min("created_at").alias("created_at")],
+    )
+    run_to_end(file_stream(spark, follows_path, FOLLOWS), edges.merge, f"{root}/_checkpoint")
+    return edges.read()
 
 
 def follows_edge_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    return follows_edge_merge(spark, table_path(folder, "follows"), job_dir(spark, "follows_edge_merge", folder))
+    return follows_edge_merge(spark, table_path(folder, "follows"), job_dir(spark, "follow_edges", folder))
 
 
 # --- reference SQL of the final results, for checks over a batch copy ---------------
