@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions import top_k_per_group
@@ -180,6 +180,53 @@ def trending_posts_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return trending_posts_daily(spark, table_path(folder, "likes"), job_dir(spark, "trending_posts_daily", folder))
 
 
+def like_bursts(hours: DataFrame, least: int) -> DataFrame:
+    """Runs of clock hours in each of which a post got at least ``least`` likes,
+    from (photo_id, hour, likes, was_hot) rows.  ``was_hot`` of a run: any of its hours."""
+    order = Window.partitionBy("photo_id").orderBy("hour")
+    # Hours without a gap, each less its rank, give one and the same time.
+    run = F.col("hour") - F.make_dt_interval(hours=F.row_number().over(order))
+    return hours.where(F.col("likes") >= least).withColumn("run", run).groupBy("photo_id", "run").agg(
+        F.min("hour").alias("burst_start"), F.count(F.lit(1)).alias("hours"), F.sum("likes").alias("likes"),
+        F.max("likes").alias("peak_likes"), F.max("was_hot").alias("was_hot"),
+    )
+
+
+def viral_post_alerts(spark: SparkSession, likes_path: str, root: str, least: int = 10,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bursts of likes: clock hours without a gap in which a post got at least
+    ``least`` distinct likes each.
+
+    The batch in which a burst's first hour reaches the limit writes one alert
+    (photo_id, burst_start, hours, likes, peak_likes) to ``root/alerts``, while the
+    burst still runs.  Later hours, late rows that lengthen or join bursts, and
+    batches sent again after a restart add no alert.  The result is cut from the
+    stored hours, so late rows correct it.  Likes without a post or time don't count."""
+    hours = KeyedTable(
+        spark, f"{root}/hours", "photo_id long, hour timestamp_ntz, likes long", ["photo_id", "hour"], [F.sum("likes").alias("likes")]
+    )
+    columns = ["photo_id", "burst_start", "hours", "likes", "peak_likes"]
+
+    def alert(new_rows: DataFrame, batch_id: int) -> None:
+        fresh = (
+            new_rows.where(F.col("photo_id").isNotNull() & F.col("created_at").isNotNull())
+            .groupBy("photo_id", hour_start("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("likes"))
+        ).persist()
+        hours.merge(fresh, batch_id)
+        of_these = hours.read().join(fresh.select("photo_id").distinct(), "photo_id", "left_semi")
+        earlier = F.col("likes") - F.coalesce("added", F.lit(0))
+        known = of_these.join(fresh.withColumnRenamed("likes", "added"), ["photo_id", "hour"], "left").withColumn("was_hot", earlier >= least)
+        write_batch(like_bursts(known, least).where(~F.col("was_hot")).select(*columns), f"{root}/alerts", batch_id)
+        fresh.unpersist()
+
+    ingest_likes(spark, likes_path, root, (alert,), max_files_per_trigger)
+    return like_bursts(hours.read().withColumn("was_hot", F.lit(True)), least).select(*columns)
+
+
+def viral_post_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return viral_post_alerts(spark, table_path(folder, "likes"), job_dir(spark, "viral_post_alerts", folder))
+
+
 # --- likes and comments feeds -------------------------------------------------
 
 def hourly_engagement_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -408,6 +455,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY day_likes DESC, pho
 SELECT day, rank, photo_id, day_likes FROM r WHERE rank <= 10
 """
 
+VIRAL_POST_ALERTS_SQL = """
+WITH h AS (
+  SELECT photo_id, date_trunc('hour', created_at) AS hour, count(*) AS likes
+  FROM (SELECT DISTINCT user_id, photo_id, created_at FROM likes)
+  WHERE photo_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 10),
+s AS (SELECT *, lag(hour) OVER (PARTITION BY photo_id ORDER BY hour) IS DISTINCT FROM hour - INTERVAL 1 HOUR AS begins FROM h),
+b AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY photo_id ORDER BY hour) AS burst FROM s)
+SELECT photo_id, CAST(min(hour) AS TIMESTAMP) AS burst_start, count(*) AS hours, CAST(sum(likes) AS BIGINT) AS likes, max(likes) AS peak_likes
+FROM b GROUP BY photo_id, burst
+"""
+
 HOURLY_ENGAGEMENT_STREAM_SQL = """
 WITH l AS (SELECT DISTINCT user_id, photo_id, created_at FROM likes),
 c AS (SELECT id, any_value(user_id) AS user_id, any_value(created_at) AS created_at FROM comments GROUP BY id),

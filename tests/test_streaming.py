@@ -8,10 +8,12 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from engagekit.operators import lifecycle
 from engagekit.sources import SCHEMAS
 from engagekit.streaming import jobs as streams
+from engagekit.streaming.keyed import KeyedTable
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 
@@ -97,7 +99,71 @@ def test_weekly_counts_credit_a_post_that_arrives_late(spark, scratch_dir):
     assert counts() == {(1, week): (1, 1, 0, 0), (2, week): (1, 0, 0, 0), (3, week): (1, 0, 0, 0), (9, week): (0, 0, 3, 1)}
 
 
+def test_keyed_table_keeps_one_row_for_each_key(spark, scratch_dir):
+    def table():
+        return KeyedTable(spark, f"{scratch_dir}/t", "k long, n long, top long", ["k"], [F.sum("n").alias("n"), F.max("top").alias("top")], parts=3)
+
+    def batch(*rows):
+        return spark.createDataFrame([(k, 1, v) for k, v in rows], "k long, n long, top long")
+
+    def stored(t, **at):
+        return sorted(((tuple(r)) for r in t.read(**at).collect()), key=str)
+
+    t = table()
+    assert stored(t) == []
+    t.merge(batch((1, 5), (1, 7), (2, 1), (None, 3)), 0)
+    t.merge(batch((2, 0)), 1)
+    assert stored(t) == stored(table()) == [(1, 2, 7), (2, 2, 1), (None, 1, 3)]
+    # A new application gets the last batch again, then an empty one.
+    t = table()
+    t.merge(batch((2, 0)), 1)
+    t.merge(batch(), 2)
+    assert stored(t) == [(1, 2, 7), (2, 2, 1), (None, 1, 3)]
+    # A write that was stopped before its version was named is never read.
+    os.makedirs(f"{scratch_dir}/t/batch-3-stopped/part=0")
+    for n in range(3, 7):
+        t.merge(batch((2, n), (n, n)), n)
+    assert stored(t)[1] == (2, 6, 6)
+    assert stored(t, before=6)[1] == (2, 5, 5)
+
+
+def test_weekly_table_over_many_batches_is_stored_by_key(spark, scratch_dir):
+    path = data_dir("odd")
+    for name, time in (("likes", "created_at"), ("comments", "created_at"), ("photos", "created_dat")):
+        # Newest rows first, so that most rows are late.
+        df = spark.read.parquet(f"{path}/{name}.parquet")
+        cut = df.selectExpr(f"percentile_approx(cast({time} as timestamp), 0.5)").first()[0]
+        late = F.col(time).cast("timestamp") <= F.lit(cut)
+        df.where(~late | F.col(time).isNull()).coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
+        df.where(late).coalesce(1).write.parquet(f"{scratch_dir}/later/{name}")
+    job = f"{scratch_dir}/job"
+    streams.weekly_user_engagement(spark, scratch_dir, job)
+    for name in ("likes", "comments", "photos"):
+        spark.read.parquet(f"{scratch_dir}/later/{name}").write.mode("append").parquet(f"{scratch_dir}/{name}.parquet")
+    got = [tuple(r) for r in streams.weekly_user_engagement(spark, scratch_dir, job).collect()]
+    assert_same_rows(got, duck_for(path).execute(streams.WEEKLY_USER_ENGAGEMENT_SQL).fetchall())
+
+
+def test_one_alert_for_each_burst(spark, scratch_dir):
+    feed, job = f"{scratch_dir}/likes", f"{scratch_dir}/job"
+    start = dt.datetime(2024, 3, 6, 12)
+
+    def send(*hours, photo=1, likes=3):
+        rows = [(user, photo, start + dt.timedelta(hours=h, minutes=user)) for h in hours for user in range(likes)]
+        spark.createDataFrame(rows, SCHEMAS["likes"]).coalesce(1).write.mode("append").parquet(feed)
+        got = streams.viral_post_alerts(spark, feed, job, least=3)
+        alerts = spark.read.parquet(f"{job}/alerts")
+        return sorted(((r.burst_start - start).seconds // 3600, r.hours, r.likes) for r in got.where(f"photo_id = {photo}").collect()), alerts.count()
+
+    assert send(0) == ([(0, 1, 3)], 1)
+    assert send(1) == ([(0, 2, 6)], 1)  # the burst goes on
+    assert send(0, 3) == ([(0, 2, 6), (3, 1, 3)], 2)  # likes sent again, and a second burst
+    assert send(2, likes=2) == ([(0, 2, 6), (3, 1, 3)], 2)
+    assert send(2, likes=4) == ([(0, 4, 13)], 2)  # late rows join both
+
+
 STREAM_CASES = [
+    (streams.viral_post_alerts_job, streams.VIRAL_POST_ALERTS_SQL),
     (streams.likes_stream_ingest_job, streams.LIKES_STREAM_INGEST_SQL),
     (streams.photo_like_counts_stream_job, streams.PHOTO_LIKE_COUNTS_STREAM_SQL),
     (streams.trending_posts_daily_job, streams.TRENDING_POSTS_DAILY_SQL),
