@@ -282,3 +282,74 @@ def return_after_silence(users, photos, likes, comments, follows, least_days: in
     counts = counts.withColumn("at_risk", F.sum("n").over(by_month.orderBy(F.desc("silent_days"))))
     stayed = F.product((F.col("at_risk") - F.col("returned")) / F.col("at_risk")).over(by_month.orderBy("silent_days"))
     return counts.withColumn("still_silent", stayed).where("returned > 0").select("signup_month", "silent_days", "at_risk", "returned", "still_silent")
+
+
+EXPERIENCES = {"post": "posted", "like": "liked", "comment": "commented", "follow": "followed"}
+RECEIVED = {"like": "got_like", "comment": "got_comment", "follow": "got_follower"}
+
+
+def first_week_retention(users, photos, likes, comments, follows) -> DataFrame:
+    """For each experience of an account's first week (what it did, and what it got
+    from others), how many accounts had it and which share of those with and
+    without it acted again 30 to 60 days after signup.
+
+    Only accounts that could be watched count: signed up since the first action of
+    anybody, and at least 60 days before the last."""
+    own = actions(photos, likes, comments, follows)
+    seen = own.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    day = F.expr("INTERVAL '1' DAY")
+    accounts = signups(users).join(F.broadcast(seen), F.col("signup").between(F.col("first"), F.col("last") - day * 60)).select(
+        F.col("user_id").alias("account"), "signup"
+    )
+    followed = follows.where("follower_id <> followee_id").select(
+        F.col("followee_id").alias("account"), F.col("created_at").alias("ts"), F.lit("got_follower").alias("what")
+    )
+    done = own.select(F.col("actor").alias("account"), "ts", F.create_map(*[F.lit(x) for kv in EXPERIENCES.items() for x in kv])[F.col("kind")].alias("what"))
+    posts = photos.join(accounts, photos["user_id"] == accounts["account"]).select(F.col("id").alias("photo_id"), "account", "signup")
+    reactions = likes.select("photo_id", "user_id", F.col("created_at").alias("ts"), F.lit("got_like").alias("what")).unionByName(
+        comments.select("photo_id", "user_id", F.col("created_at").alias("ts"), F.lit("got_comment").alias("what"))
+    )
+    received = hot_key_join(reactions, posts, "photo_id").where(F.col("user_id") != F.col("account"))
+    columns = ["account", "signup", "ts", "what"]
+    events = hot_key_join(done.unionByName(followed), accounts, "account").select(*columns).unionByName(received.select(*columns))
+    age = F.col("ts") - F.col("signup")
+    first_week = (age >= day * 0) & (age < day * 7)
+    names = [*EXPERIENCES.values(), *RECEIVED.values()]
+    later = F.col("what").isin(*EXPERIENCES.values()) & (age >= day * 30) & (age < day * 60)
+    flags = events.groupBy("account").agg(*[F.max((F.col("what") == n) & first_week).alias(n) for n in names], F.max(later).alias("retained"))
+    known = accounts.join(flags, "account", "left").fillna(False, [*names, "retained"])
+    counts = known.agg(*[
+        F.struct(
+            F.lit(n).alias("experience"), F.count_if(n).alias("accounts_with"), F.count_if(~F.col(n)).alias("accounts_without"),
+            F.avg(F.when(F.col(n), F.col("retained").cast("int"))).alias("retained_with"),
+            F.avg(F.when(~F.col(n), F.col("retained").cast("int"))).alias("retained_without"),
+        ).alias(n) for n in names
+    ])
+    return counts.select(F.inline(F.array(*names)))
+
+
+FIRST_WEEK_RETENTION_SQL = """
+WITH a AS (
+  SELECT user_id AS id, created_dat AS ts, 'posted' AS what FROM photos
+  UNION ALL SELECT user_id, created_at, 'liked' FROM likes
+  UNION ALL SELECT user_id, created_at, 'commented' FROM comments
+  UNION ALL SELECT follower_id, created_at, 'followed' FROM follows),
+k AS (SELECT * FROM a WHERE id IS NOT NULL AND ts IS NOT NULL),
+s AS (
+  SELECT id, min(created_at) AS t FROM users WHERE id IS NOT NULL GROUP BY id
+  HAVING min(created_at) >= (SELECT min(ts) FROM k) AND min(created_at) <= (SELECT max(ts) FROM k) - INTERVAL 60 DAY),
+e AS (
+  SELECT * FROM k
+  UNION ALL SELECT p.user_id, l.created_at, 'got_like' FROM likes l JOIN photos p ON p.id = l.photo_id WHERE l.user_id <> p.user_id
+  UNION ALL SELECT p.user_id, c.created_at, 'got_comment' FROM comments c JOIN photos p ON p.id = c.photo_id WHERE c.user_id <> p.user_id
+  UNION ALL SELECT followee_id, created_at, 'got_follower' FROM follows WHERE follower_id <> followee_id),
+had AS (SELECT DISTINCT s.id, what FROM s JOIN e ON e.id = s.id AND ts >= t AND ts < t + INTERVAL 7 DAY),
+stayed AS (SELECT DISTINCT s.id FROM s JOIN k ON k.id = s.id AND ts >= t + INTERVAL 30 DAY AND ts < t + INTERVAL 60 DAY),
+g AS (
+  SELECT n.what, s.id, h.id IS NOT NULL AS had, CAST(s.id IN (SELECT id FROM stayed) AS INT) AS kept
+  FROM (SELECT unnest(['posted', 'liked', 'commented', 'followed', 'got_like', 'got_comment', 'got_follower']) AS what) n
+  LEFT JOIN s ON true LEFT JOIN had h ON h.id = s.id AND h.what = n.what)
+SELECT what AS experience, count(id) FILTER (WHERE had) AS accounts_with, count(id) FILTER (WHERE NOT had) AS accounts_without,
+  avg(kept) FILTER (WHERE had) AS retained_with, avg(kept) FILTER (WHERE NOT had AND id IS NOT NULL) AS retained_without
+FROM g GROUP BY what
+"""

@@ -371,3 +371,7 @@ def return_after_silence_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_time_effect_job(spark: SparkSession, folder: str) -> DataFrame:
     return content.posting_time_effect(*_read(spark, folder, "photos", "likes", "comments"))
+
+
+def first_week_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.first_week_retention(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))

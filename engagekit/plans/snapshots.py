@@ -11,6 +11,7 @@ those of the stored data.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -18,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.operators import audiences, content, graph, quality, users
+from engagekit.operators import audiences, content, graph, profiles, quality, users
 from engagekit.session import job_dir, run_dir
 from engagekit.sources import TABLES, Network, check_files, read_table, table_path, write_snapshot
 
@@ -81,6 +82,58 @@ def quarantine_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_orphans(spark, folder, run_dir(spark, "quarantine_orphans", folder))
 
 
+def campaign_test_groups(spark: SparkSession, folder: str, out_path: str, seed: int = 0) -> DataFrame:
+    """Deal all accounts into a test and a control group and store them, so that
+    the campaign is later judged by the groups it was run with."""
+    tables = (read_table(spark, folder, n) for n in ("users", "profiles", "likes", "comments"))
+    write_snapshot(profiles.campaign_test_groups(*tables, seed=seed), out_path)
+    return spark.read.parquet(out_path)
+
+
+def campaign_test_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_test_groups(spark, folder, run_dir(spark, "campaign_test_groups", folder) + "/groups")
+
+
+# What an agency gets of each table: columns as they are, and ids by what they identify.
+SHARED_COLUMNS: dict[str, tuple[tuple[str, ...], dict[str, str]]] = {
+    "users": (("created_at",), {"id": "account"}),
+    "photos": (("created_dat",), {"id": "post", "user_id": "account"}),
+    "likes": (("created_at",), {"user_id": "account", "photo_id": "post"}),
+    "comments": (("created_at",), {"id": "comment", "user_id": "account", "photo_id": "post"}),
+    "tags": (("id", "tag_name", "created_at"), {}),
+    "photo_tags": (("tag_id",), {"photo_id": "post"}),
+    "follows": (("created_at",), {"follower_id": "account", "followee_id": "account"}),
+    "shares": (("created_at",), {"user_id": "account", "photo_id": "post"}),
+    "profiles": (("age_group", "gender", "location"), {"user_id": "account"}),
+}
+
+
+def agency_export(spark: SparkSession, folder: str, out_dir: str, secret: bytes | None = None, least: int = 10) -> DataFrame:
+    """Write a copy of the network that an outside agency may have, and return the
+    audience groups it shows, none with fewer than ``least`` accounts.
+
+    Names, image addresses, comment texts and undeclared columns stay behind.  Ids
+    become pseudonyms, the same in every table.  Without a ``secret`` each export
+    draws its own and forgets it, so that two exports can't be linked; keep one to
+    extend an earlier export.  Rows are stored in the order of their pseudonyms,
+    since their first order would tell the ids."""
+    secret = secret or secrets.token_bytes(32)
+    for name, (plain, ids) in SHARED_COLUMNS.items():
+        df = read_table(spark, folder, name)
+        if name == "profiles":
+            df = profiles.shareable_profiles(df, least=least)
+        rows = df.select(*[profiles.pseudonym(secret, kind, c).alias(c) for c, kind in ids.items()], *plain)
+        if ids:
+            rows = rows.repartition(*rows.columns).sortWithinPartitions(*rows.columns)
+        write_snapshot(rows, table_path(out_dir, name))
+    groups = ("age_group", "gender", "location")
+    return spark.read.parquet(table_path(out_dir, "profiles")).groupBy(*groups).agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def agency_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return agency_export(spark, folder, run_dir(spark, "agency_export", folder))
+
+
 # The marketing question set: report name -> analysis over one network.
 REPORTS: dict[str, Callable[[Network], DataFrame]] = {
     "user_activity": lambda n: users.user_activity(n.users, n.photos, n.likes, n.comments),
