@@ -375,3 +375,7 @@ def posting_time_effect_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_week_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.first_week_retention(*_read(spark, folder, "users", "photos", "likes", "comments", "follows"))
+
+
+def reach_by_hops_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.reach_by_hops(*_read(spark, folder, "follows"))

@@ -15,7 +15,7 @@ from engagekit.operators.circles import coordinated_accounts, core_audiences, fr
 from engagekit.operators.content import posting_time_effect
 from engagekit.operators.impostors import lookalike_usernames
 from engagekit.operators.lifecycle import return_after_silence
-from engagekit.operators.spread import share_cascades
+from engagekit.operators.spread import reach_by_hops, share_cascades
 from engagekit.operators.topics import content_topic_engagement
 from engagekit.sources import read_table
 from tests.conftest import data_dir
@@ -255,3 +255,28 @@ def test_content_topics(spark):
     assert best.likes_per_post == pytest.approx(9, abs=0.5) and other.likes_per_post == pytest.approx(3, abs=0.5)
     assert best.posts + other.posts == pytest.approx(120) and best.engagement_index > 1 > other.engagement_index
     assert content_topic_engagement(photos, *(t.limit(0) for t in tables)).count() == 0
+
+
+def test_reach_by_hops_is_close_to_a_full_search(spark):
+    follows = table(spark, "sf0.001", "follows")
+    fans = defaultdict(set)
+    for fan, user in rows(follows, "follower_id", "followee_id"):
+        if None not in (fan, user) and fan != user:
+            fans[user].add(fan)
+    found = {r.user_id: tuple(r)[1:] for r in reach_by_hops(follows).collect()}
+    assert set(found) == set(fans)
+    errors = []
+    for user, estimates in found.items():
+        reached = {user}
+        for estimate in estimates:
+            reached |= {b for a in reached for b in fans.get(a, ())}
+            errors.append(abs(estimate - (len(reached) - 1)) / len(reached))
+    assert max(errors) < 0.11 and sum(errors) / len(errors) < 0.022
+
+
+def test_reach_by_hops_of_a_chain(spark):
+    # Made-up follows: 4 follows 3, 3 follows 2, 2 follows 1; one edge twice, a self-follow and an edge without an end.
+    edges = [(4, 3, None), (3, 2, None), (2, 1, None), (2, 1, None), (9, 9, None), (None, 1, None)]
+    found = reach_by_hops(spark.createDataFrame(edges, FOLLOWS), hops=2)
+    assert sorted(rows(found)) == [(1, 1, 2), (2, 1, 2), (3, 1, 1)]
+    assert reach_by_hops(spark.createDataFrame([], FOLLOWS)).count() == 0
