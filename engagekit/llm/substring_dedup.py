@@ -1,9 +1,9 @@
 """Removing passages that occurred earlier in the corpus, by words.
 
-Level-wise doubling: windows of half the wanted length are counted first.
-Only those that are repeated are extended to twice their length and compared
-again, so the text that occurs once, most of a corpus, leaves at the first
-level."""
+Runs of half the wanted length are counted first: of each window, the one with
+the least hash, which equal windows have in common.  Only around those that are
+repeated are windows of the full length compared, so the text that occurs once,
+most of a corpus, leaves at the first level."""
 
 from __future__ import annotations
 
