@@ -24,6 +24,19 @@ def friendships(follows: DataFrame) -> DataFrame:
     return pair.select(F.explode(both).alias("of")).select(F.col("of.x").alias("user_id"), F.col("of.y").alias("friend_id"))
 
 
+def _lower_cores(now: DataFrame, edges: DataFrame, hot: DataFrame) -> DataFrame:
+    """One round of ``core_audiences``: every account takes the largest k for which
+    k of its friends hold k or more.
+
+    Both joins merge sorted rows.  Stored values take few bytes on disk but many in
+    memory, so by their file size Spark would send every account through the driver."""
+    held = copy_for_salts(now.select(F.col("user_id").alias("friend_id"), F.col("core").alias("value")), "friend_id", hot)
+    counts = edges.join(held.hint("merge"), ["friend_id", "__salt"]).groupBy("user_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    at_least = F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("value")))
+    highest = counts.select("user_id", F.least("value", at_least).alias("k")).groupBy("user_id").agg(F.max("k").alias("k"))
+    return now.join(highest.hint("merge"), "user_id").select("user_id", "friends", F.least("core", "k").alias("core"))
+
+
 def core_audiences(follows: DataFrame, rounds: int = 3) -> DataFrame:
     """How strongly each account is tied into the network: its ``core`` is the
     largest k for which a set of accounts contains it in which everybody has at
@@ -41,11 +54,7 @@ def core_audiences(follows: DataFrame, rounds: int = 3) -> DataFrame:
     while total != (total := values.agg(F.sum("core")).first()[0]):
         now = values
         for _ in range(rounds):
-            held = copy_for_salts(now.select(F.col("user_id").alias("friend_id"), F.col("core").alias("value")), "friend_id", hot)
-            counts = edges.join(held, ["friend_id", "__salt"]).groupBy("user_id", "value").agg(F.count(F.lit(1)).alias("n"))
-            at_least = F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("value")))
-            highest = counts.select("user_id", F.least("value", at_least).alias("k")).groupBy("user_id").agg(F.max("k").alias("k"))
-            now = now.join(highest, "user_id").select("user_id", "friends", F.least("core", "k").alias("core"))
+            now = _lower_cores(now, edges, hot)
         before, values = values, scratch.keep(now)
         scratch.drop(before)
     return values

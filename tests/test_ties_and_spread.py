@@ -9,14 +9,17 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from engagekit.operators import impostors
+from engagekit.functions.joins import salt_hot_keys
+from engagekit.operators import circles, impostors
 from engagekit.operators.circles import coordinated_accounts, core_audiences, friend_triangles
 from engagekit.operators.content import posting_time_effect
 from engagekit.operators.impostors import lookalike_usernames
 from engagekit.operators.lifecycle import return_after_silence
 from engagekit.operators.spread import reach_by_hops, share_cascades
 from engagekit.operators.topics import content_topic_engagement
+from engagekit.session import Scratch
 from engagekit.sources import read_table
 from tests.conftest import data_dir
 
@@ -77,6 +80,16 @@ def test_cores_and_triangles(spark, folder):
     assert core_audiences(follows.limit(0)).count() == friend_triangles(follows.limit(0)).count() == 0
 
 
+def test_core_rounds_keep_accounts_off_the_driver(spark, capsys):
+    follows = spark.createDataFrame([(*p, None) for p in made_up_follows()], FOLLOWS)
+    scratch = Scratch(spark, "test-cores")
+    edges, hot = (scratch.keep(df) for df in salt_hot_keys(scratch.keep(circles.friendships(follows)), "friend_id"))
+    values = scratch.keep(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends")).withColumn("core", F.col("friends")))
+    circles._lower_cores(values, edges, hot).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastExchange") == 1  # the short list of hot accounts
+
+
 def cascades(shares, follows):
     shares, follows = set(shares), set(follows)
     by_post = defaultdict(list)
