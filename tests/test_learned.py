@@ -122,3 +122,14 @@ def test_hashtag_suggestions_follow_author_habit(spark):
     on_post = {(1, "sun"), (2, "sun"), (3, "sun"), (3, "sea"), (5, "art")}
     assert not any((r.photo_id, r.tag_name) in on_post for r in got)
     assert all(len(v) <= 3 for v in by_post.values())
+
+
+def test_hashtag_proposals_are_ranked_where_their_post_is(spark, capsys):
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up posts with three of seven tags each.
+    photos = spark.createDataFrame([(p, p % 5, "u", t0) for p in range(40)], SCHEMAS["photos"])
+    tags = spark.createDataFrame([(i, f"tag{i}", t0) for i in range(7)], SCHEMAS["tags"])
+    links = spark.createDataFrame([(p, (p * j) % 7) for p in range(40) for j in (1, 2, 3)], SCHEMAS["photo_tags"])
+    learned.hashtag_suggestions(photos, links, tags, spark.createDataFrame([], SCHEMAS["likes"])).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan[:plan.index("Generate inline")]
