@@ -18,6 +18,7 @@ from engagekit.functions import day_name, dense_rank_by, hour_label, month_label
 from engagekit.functions.joins import copy_for_salts, hot_key_join, salt_hot_keys
 from engagekit.operators.lifecycle import actions
 from engagekit.operators.measures import count_distinct_values, user_pairs
+from engagekit.operators.spread import latest_shares
 from engagekit.session import Scratch
 
 
@@ -97,19 +98,21 @@ def share_driven_likes(likes: DataFrame, shares: DataFrame, follows: DataFrame)
     followed account that last shared the post before it.
 
     Likes and shares of a viral post are never paired with each other.  Each
-    liker first meets the sharing accounts that it follows, and only those are
-    looked up among the shares of the post."""
-    shared = shares.where("user_id IS NOT NULL").select(F.col("user_id").alias("sharer"), "photo_id", F.col("created_at").alias("shared_at")).distinct()
-    per_account = shared.groupBy("sharer").agg(F.count(F.lit(1)).alias("shares"))
-    liked = likes.where("user_id IS NOT NULL").select(F.col("user_id").alias("liker"), "photo_id", F.col("created_at").alias("liked_at")).distinct()
+    liker first meets the sharing accounts that it follows, and only those that
+    shared the post stay.  Likes and shares then run past each other in time order,
+    however often an account shares a post."""
+    scratch = Scratch(likes.sparkSession, "share-driven-likes")
+    shared = shares.where("user_id IS NOT NULL").select(F.col("user_id").alias("other"), "photo_id", F.col("created_at").alias("shared_at")).distinct()
+    per_account = shared.groupBy(F.col("other").alias("sharer")).agg(F.count(F.lit(1)).alias("shares"))
+    liked = likes.where("user_id IS NOT NULL").select("user_id", "photo_id", F.col("created_at").alias("at")).distinct()
     followed = (
-        follows.where("follower_id != followee_id").select(F.col("follower_id").alias("liker"), F.col("followee_id").alias("sharer"))
-        .distinct().join(per_account, "sharer", "left_semi")
+        follows.where("follower_id != followee_id").select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("other"))
+        .distinct().join(per_account, F.col("other") == F.col("sharer"), "left_semi")
     )
-    last = F.max(F.struct("shared_at", (-F.col("sharer")).alias("by")))
+    seen = latest_shares(liked.join(followed, "user_id").join(shared, ["photo_id", "other"], "left_semi"), shared, scratch)
+    last = F.max(F.struct("shared_at", (-F.col("other")).alias("by")))
     credited = (
-        liked.join(followed, "liker").join(shared, ["photo_id", "sharer"]).where("shared_at < liked_at")
-        .groupBy("liker", "photo_id", "liked_at").agg((-last["by"]).alias("sharer"))
+        seen.groupBy("user_id", "photo_id", "at").agg((-last["by"]).alias("sharer"))
         .groupBy("sharer").agg(F.count(F.lit(1)).alias("credited_likes"))
     )
     return per_account.join(credited, "sharer", "left").fillna(0, ["credited_likes"]).select(

@@ -1,11 +1,14 @@
-"""The reach plan against a direct search, and its edge cases."""
+"""The reach plan against a direct search, and its edge cases; the latest share before a like."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 
-from engagekit.operators import campaigns
+from engagekit.operators import campaigns, spread
 from engagekit.plans import jobs
+from engagekit.session import Scratch
 from engagekit.sources import SCHEMAS
 from tests.conftest import data_dir, duck_for
 
@@ -38,3 +41,12 @@ def test_reach_plan_ends_when_nobody_is_left(spark):
     follows = spark.createDataFrame([(5, 1, None), (6, 1, None), (5, 2, None), (6, 2, None), (3, 3, None), (7, 9, None)], SCHEMAS["follows"])
     assert [tuple(r) for r in campaigns.influencer_reach_plan(users, follows).collect()] == [(1, 1, 2, 2, 2)]
     assert campaigns.influencer_reach_plan(users, follows.limit(0)).count() == 0
+
+
+def test_likes_meet_no_more_than_the_latest_share(spark):
+    at = lambda i: datetime(2024, 1, 1) + timedelta(minutes=i)
+    # Made up: account 1 shares a post 300 times, every other minute; 300 followers like it in between or at once.
+    shares = spark.createDataFrame([(7, 1, at(2 * i)) for i in range(300)], "photo_id long, other long, shared_at timestamp_ntz")
+    likes = spark.createDataFrame([(7, 1, at(i), 100 + i) for i in range(300)], "photo_id long, other long, at timestamp_ntz, user_id long")
+    found = spread.latest_shares(likes, shares, Scratch(spark, "test-latest-shares"))
+    assert {r.user_id: r.shared_at for r in found.collect()} == {100 + i: at((i - 1) // 2 * 2) for i in range(1, 300)}
