@@ -9,7 +9,7 @@ pair instead of self-joining the edge table.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,7 @@ from engagekit.functions import dense_rank_by, month_label, top_k_per_group
 from engagekit.functions.components import connected_components
 from engagekit.functions.joins import copy_for_salts, hot_key_join, salt_hot_keys
 from engagekit.operators.measures import attach, in_degree, out_degree, user_pairs
-from engagekit.session import checkpoint_dataframe
+from engagekit.session import Scratch, checkpoint_dataframe
 
 
 def distinct_edges(follows: DataFrame, keep_self: bool = False) -> DataFrame:
@@ -370,67 +370,101 @@ def follow_graph_components(follows: DataFrame) -> DataFrame:
     return labels.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
-def follower_pagerank(
-    follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-    rounds: int = 10,
-) -> DataFrame:
+def follower_pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, early: int = 5, rounds: int = 10) -> DataFrame:
     """PageRank of every account on the distinct follow edges (self-follows
     dropped): a follow passes score to the followee, accounts without
     outgoing edges spread theirs evenly, and scores sum to 1.
 
-    What accounts without outgoing edges spread reaches all alike, so it only
-    scales the scores: it is left out of the rounds, and the result is brought to a
-    sum of 1 at the end.  Rounds then need nothing from the driver, and ``rounds`` of
-    them run as one job, whose result is checkpointed to the shared folder.
-
-    They go on until no score changes by more than ``tolerance * (1 - d)`` in a
-    round.  Every account has at least 1 - d of its own, so each score is then
-    settled relative to itself.  The weighted edge table is hash-partitioned on its
-    source once, into ``spark.sql.shuffle.partitions`` parts, and reused; each round
-    shuffles only the partial sums per followee (combined map-side, so the
-    celebrity's inflow is reduced before the shuffle)."""
+    Every account starts with a score of 1, and each round passes on only what the
+    round before changed.  After the ``early`` rounds, changes too small to matter wait
+    with their account.  Most accounts soon rest, and late rounds move the few
+    scores that go on changing, such as those of accounts that only follow each other;
+    ``rounds`` of them then run as one job.
+    What waits is summed at the end, and passed on too if it has grown too large: every
+    account has at least 1 - d of its own, so with less than ``tolerance`` of that
+    waiting at each, each score is settled relative to itself.
+
+    What reaches all accounts alike only scales the scores: what accounts without
+    outgoing edges spread is left out, the mean change is taken out once, and the result
+    is brought to a sum of 1.  The edge table is split on its source once, into
+    ``spark.sql.shuffle.partitions`` parts, and stays cached."""
     spark = follows.sparkSession
+    scratch = Scratch(spark, "pagerank")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = distinct_edges(follows).select("src", "dst")
+    e = scratch.keep(distinct_edges(follows).select("src", "dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # A fixed partition count (not coalesced by adaptive execution) keeps
     # the edge table split the same way in every round, so it is never
-    # shuffled or broadcast again; it stays cached next to its checkpoint.
-    # An account following a large share of all accounts would put all its
-    # edges in one task every round, so hot sources are salted once.
+    # shuffled or broadcast again.  An account following a large share of all
+    # accounts would put all its edges in one task every round, so hot sources
+    # are salted once.
     weighted, hot = salt_hot_keys(
-        e.join(outdeg, "src").select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("deg")).alias("w")),
+        e.join(outdeg, "src").select(F.col("src").alias("node"), "dst", (F.lit(damping) / F.col("deg")).alias("w")),
         "node",
     )
-    hot = checkpoint_dataframe(hot)
-    weighted = checkpoint_dataframe(
-        weighted.repartition(parts, "node", "__salt").sortWithinPartitions("node", "__salt")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    # Nodes come from the checkpointed edges, so the raw follows are de-duplicated only once.
-    nodes = weighted.select("node").unionByName(weighted.select(F.col("dst").alias("node"))).distinct()
-    ranks = checkpoint_dataframe(nodes.withColumn("score", F.lit(1.0)))
-
-    def step(ranks: DataFrame) -> DataFrame:
-        # One pass over ranks: each account row joined to its out-edges
-        # emits itself (to carry its old score) and a share for each followee.
-        # Reading ranks once per round keeps the plan growing linearly.  A
-        # hot account's row is copied once per salt; its own row then comes
-        # out several times, which the max() below absorbs.
-        joined = copy_for_salts(ranks, "node", hot).join(weighted, ["node", "__salt"], "left")
-        own = F.struct("node", F.col("score").alias("old"), F.lit(0.0).alias("share"))
-        passed = F.struct(F.col("dst").alias("node"), F.lit(None).cast("double").alias("old"), (F.col("score") * F.col("w")).alias("share"))
-        emitted = joined.select(F.explode(F.array(own, passed)).alias("e")).select("e.*").where(F.col("node").isNotNull())
-        merged = emitted.groupBy("node").agg(F.max("old").alias("old"), F.sum("share").alias("inflow"))
-        return merged.select("node", "old", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("score"))
-
-    change = math.inf
-    while change > tolerance * (1.0 - damping):
-        for _ in range(rounds):
-            ranks = step(ranks.select("node", "score"))
-        ranks = checkpoint_dataframe(ranks)
-        change, total = ranks.agg(F.coalesce(F.max(F.abs(F.col("score") - F.col("old"))), F.lit(0.0)), F.sum("score")).first()
+    hot = scratch.keep(hot)
+    weighted = weighted.repartition(parts, "node", "__salt").sortWithinPartitions("node", "__salt").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = scratch.keep(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct())
+    accounts = nodes.count()
+
+    def every(change: float) -> DataFrame:
+        return nodes.withColumn("change", F.lit(change))
+
+    def passed_on(changes: DataFrame) -> DataFrame:
+        shares = copy_for_salts(changes, "node", hot).join(weighted, ["node", "__salt"])
+        return shares.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("change") * F.col("w")).alias("change"))
+
+    def summed(*changes: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, changes).groupBy("node").agg(*[F.sum(c).alias(c) for c in changes[0].columns[1:]])
+
+    now = scratch.keep(summed(passed_on(every(1.0)), every(-damping)))
+    settled = [every(1.0)]
+    for _ in range(early):
+        settled.append(now)
+        now = scratch.keep(passed_on(now))
+    mean = (now.agg(F.sum("change")).first()[0] or 0.0) / max(accounts, 1)
+    now = scratch.keep(summed(now, every(-mean)))
+
+    enough = tolerance * (1.0 - damping - mean)
+    waits = F.abs("change") <= enough / 4
+
+    def late_round(changes: DataFrame) -> DataFrame:
+        # One pass: each account's row emits itself, with what it passed on so far,
+        # and a share for each followee.  An account's own row comes out once for each
+        # edge, which the max() absorbs.
+        joined = copy_for_salts(changes, "node", hot).join(weighted, ["node", "__salt"], "left")
+        own = F.struct("node", F.when(waits, F.col("change")).otherwise(0.0).alias("kept"), (F.col("passed") + F.when(waits, 0.0).otherwise(F.col("change"))).alias("passed"), F.lit(0.0).alias("share"))
+        given = F.struct(F.when(~waits, F.col("dst")).alias("node"), F.lit(None).cast("double").alias("kept"), F.lit(None).cast("double").alias("passed"), (F.col("change") * F.col("w")).alias("share"))
+        emitted = joined.select(F.inline(F.array(own, given))).where(F.col("node").isNotNull())
+        merged = emitted.groupBy("node").agg(F.max("kept").alias("kept"), F.max("passed").alias("passed"), F.sum("share").alias("share"))
+        return merged.select("node", (F.coalesce("kept", F.lit(0.0)) + F.col("share")).alias("change"), F.coalesce("passed", F.lit(0.0)).alias("passed"))
+
+    settled = [t.withColumn("waiting", F.lit(0.0)) for t in settled]
+    while True:
+        while True:
+            settled.append(now.where(waits).withColumn("waiting", F.col("change")))
+            now = now.where(~waits)
+            moving = now.count()
+            if not moving:
+                break
+            if moving > accounts / 20:
+                settled.append(now.withColumn("waiting", F.lit(0.0)))
+                now = scratch.keep(passed_on(now))
+                continue
+            now = now.withColumn("passed", F.lit(0.0))
+            for _ in range(rounds):
+                now = late_round(now)
+            now = scratch.keep(now)
+            settled.append(now.select("node", F.col("passed").alias("change"), F.lit(0.0).alias("waiting")))
+            now = now.select("node", "change")
+        scores = scratch.keep(summed(*settled))
+        most, total = scores.agg(F.coalesce(F.max(F.abs("waiting")), F.lit(0.0)), F.sum("change")).first()
+        if most <= enough:
+            break
+        settled = [scores.withColumn("waiting", F.lit(0.0))]
+        now = scratch.keep(passed_on(scores.select("node", F.col("waiting").alias("change"))))
     weighted.unpersist()
-    return ranks.select(F.col("node").alias("user_id"), (F.col("score") / F.lit(total)).alias("score"))
+    return scores.select(F.col("node").alias("user_id"), (F.col("change") / F.lit(total)).alias("score"))
 
 
 def follow_communities(follows: DataFrame) -> DataFrame:

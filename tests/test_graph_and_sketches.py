@@ -3,12 +3,17 @@ stated error bounds."""
 
 from __future__ import annotations
 
+import glob
+from urllib.parse import urlparse
+
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from engagekit.operators import approx, graph
 from engagekit.plans import jobs
+from engagekit.session import work_dir
 from tests.conftest import data_dir
 
 
@@ -103,6 +108,25 @@ def test_pagerank_on_closed_cycles(spark):
         assert abs(got[v] - x) <= max(1e-4 * x, 1e-4 / n), v
 
 
+def test_pagerank_moves_only_scores_that_change(spark):
+    # Made-up graph: most accounts follow seven others and soon rest; a few pairs
+    # that follow only each other, with a follower of one side, settle late.
+    n = 2000
+    e = [(a, (a * k + k * k) % n) for a in range(n) for k in (3, 7, 11, 17, 29, 41, 53)]
+    for pair in range(n, n + 30, 3):
+        e += [(pair, pair + 1), (pair + 1, pair), (pair + 2, pair)]
+    follows = spark.createDataFrame([(a, b, None) for a, b in e], "follower_id long, followee_id long, created_at timestamp_ntz")
+    rounds = lambda: set(glob.glob(f"{urlparse(work_dir(spark)).path}/engagekit-scratch/pagerank-*"))
+    before = rounds()
+    got = {r.user_id: r.score for r in graph.follower_pagerank(follows).collect()}
+    want = _exact_pagerank(sorted({(a, b) for a, b in e if a != b}))
+    assert set(got) == set(want)
+    assert all(abs(got[v] - x) <= 1e-4 * x for v, x in want.items())
+    (folder,) = rounds() - before
+    stored = sum(pq.read_metadata(f).num_rows for f in glob.glob(f"{folder}/*/*.parquet"))
+    assert stored < len(set(e)) + 40 * len(want)
+
+
 def test_pagerank_on_empty_graph(spark):
     empty = spark.createDataFrame([], "follower_id long, followee_id long, created_at timestamp_ntz")
     assert graph.follower_pagerank(empty).count() == 0
