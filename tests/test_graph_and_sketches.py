@@ -11,9 +11,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from engagekit.functions import partitions
 from engagekit.operators import approx, graph
 from engagekit.plans import jobs
 from engagekit.session import work_dir
+from engagekit.sources import SCHEMAS
 from tests.conftest import data_dir
 
 
@@ -204,3 +206,20 @@ def test_quantiles_within_rank_error(spark):
         hi = np.searchsorted(counts, v, side="right")
         # Some rank of value v lies within 0.1% of all posts of the target rank.
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
+
+
+@pytest.mark.parametrize("query", [graph.follow_suggestions])
+def test_two_step_paths_are_split_by_their_number(spark, monkeypatch, query):
+    # Made-up network: 30 accounts follow account 0, which follows 40 others.
+    rows = [(a, 0, None) for a in range(1, 31)] + [(0, b, None) for b in range(100, 140)]
+    follows = spark.createDataFrame(rows, SCHEMAS["follows"])
+    asked = []
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(graph, "deal_out", lambda df, n, *keys: asked.append(partitions.deal_out(df, n, *keys)) or asked[-1])
+    found = {r.user_id: r for r in query(follows).collect()}
+    # 70 edges and 1,200 paths.
+    assert asked[0].count() == 1270 and asked[0].rdd.getNumPartitions() == 26
+    if query is graph.two_hop_reach:
+        assert (found[1].hop1, found[1].reach2) == (1, 41) and (found[0].hop1, found[0].reach2) == (40, 40)
+    else:
+        assert (found[1].rank, found[1].suggested_id, found[1].common) == (5, 104, 1) and 0 not in found
