@@ -171,27 +171,12 @@ def _within_two_steps(e: DataFrame) -> DataFrame:
     return deal_out(e.withColumn("direct", F.lit(True)).unionByName(paths), e.count() + joined_rows(first, second, "v"), "src", "dst")
 
 
-def _two_step_paths(e: DataFrame) -> DataFrame:
-    """(u, v, x) for every path u -> v -> x over the edges (src, dst).  The
-    middle account may be the celebrity followed by a large share of all
-    edges, so the join salts hot middle accounts."""
-    first = e.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    second = e.select(F.col("src").alias("v"), F.col("dst").alias("x"))
-    return hot_key_join(first, second, "v")
-
-
 def two_hop_reach(follows: DataFrame) -> DataFrame:
     """Per account with outgoing edges: accounts followed directly, and
     distinct accounts reached in one or two follow hops (itself excluded)."""
-    e = distinct_edges(follows).select("src", "dst")
-    hop2 = _two_step_paths(e).select(F.col("u").alias("src"), F.col("x").alias("dst"))
-    reach = e.unionByName(hop2).where(F.col("src") != F.col("dst")).groupBy("src").agg(
-        F.count_distinct("dst").alias("reach2")
-    )
-    hop1 = e.groupBy("src").agg(F.count(F.lit(1)).alias("hop1"))
-    return hop1.join(reach, "src", "left").fillna(0, ["reach2"]).select(
-        F.col("src").alias("user_id"), "hop1", "reach2"
-    )
+    e = Scratch(follows.sparkSession, "two-hop-reach").keep(distinct_edges(follows).select("src", "dst"))
+    reached = _within_two_steps(e).groupBy("src", "dst").agg(F.bool_or("direct").alias("direct"))
+    return reached.groupBy(F.col("src").alias("user_id")).agg(F.count_if("direct").alias("hop1"), F.count(F.lit(1)).alias("reach2"))
 
 
 TWO_HOP_REACH_SQL = """

@@ -208,7 +208,7 @@ def test_quantiles_within_rank_error(spark):
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
 
 
-@pytest.mark.parametrize("query", [graph.follow_suggestions])
+@pytest.mark.parametrize("query", [graph.follow_suggestions, graph.two_hop_reach])
 def test_two_step_paths_are_split_by_their_number(spark, monkeypatch, query):
     # Made-up network: 30 accounts follow account 0, which follows 40 others.
     rows = [(a, 0, None) for a in range(1, 31)] + [(0, b, None) for b in range(100, 140)]
