@@ -53,6 +53,11 @@ def test_churn_model_beats_chance_on_held_out_month(spark):
     assert scores.count() == n.users.where("id IS NOT NULL").select("id").distinct().count()
 
 
+def test_churn_scores_read_stored_features(spark):
+    scores = jobs.churn_prediction_job(spark, data_dir("sf0.001"))
+    assert scores.inputFiles() and not any(f.startswith("file://" + data_dir("sf0.001")) for f in scores.inputFiles())
+
+
 def test_forecast_beats_flat_mean_on_held_out_days(spark):
     likes = spark.read.parquet(data_dir("sf0.01") + "/likes.parquet")
     model_err, flat_err = learned.forecast_holdout_error(likes)
