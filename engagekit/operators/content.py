@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from engagekit.functions import day_name, hour_label, month_label, rounded_ratio, top_k, top_k_per_group
 from engagekit.functions.columns import WEEKDAYS
 from engagekit.functions.joins import hot_key_join
+from engagekit.functions.partitions import deal_out, joined_rows
 from engagekit.functions.ranking import dense_rank_by
 from engagekit.operators.measures import attach, comments_on, count_rows, likes_on
+from engagekit.session import Scratch
 
 
 def _photo_ids(photos: DataFrame) -> DataFrame:
@@ -219,6 +221,13 @@ def _named_links(tags: DataFrame, photo_tags: DataFrame) -> DataFrame:
     return links.join(names, "tag_id", "inner").select("photo_id", "tag_name").distinct()
 
 
+def with_names(events: DataFrame, named: DataFrame, scratch: Scratch, *keys: str) -> DataFrame:
+    """Each of the events (photo_id, ...) with every tag name on its post, split on
+    ``keys`` by the number of rows, so that grouping by them takes bounded memory."""
+    events, named = scratch.keep(events), scratch.keep(named)
+    return deal_out(hot_key_join(events, named, "photo_id"), joined_rows(events, named, "photo_id"), *keys)
+
+
 def tag_cooccurrence(tags: DataFrame, photo_tags: DataFrame, min_posts: int = 2) -> DataFrame:
     """Pairs of tag names carried by the same post, with the number of posts
     carrying both; pairs on fewer than ``min_posts`` posts are left out.
@@ -292,7 +301,7 @@ def tag_audience(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comme
         .agg(F.max("liked").alias("liked"), F.max("commented").alias("commented"))
     )
     per_name_actor = (
-        hot_key_join(actors, named, "photo_id")
+        with_names(actors, named, Scratch(likes.sparkSession, "tag-audience"), "tag_name", "user_id")
         .groupBy("tag_name", "user_id")
         .agg(F.max("liked").alias("liked"), F.max("commented").alias("commented"))
         .groupBy("tag_name")

@@ -8,8 +8,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from engagekit.functions import dense_rank_by, not_in, rounded_ratio
+from engagekit.functions import dense_rank_by, not_in, partitions, rounded_ratio
 from engagekit.operators import audiences, content, graph, quality, users
+from engagekit.session import Scratch
 from engagekit.sources import SCHEMAS, Network
 
 
@@ -241,3 +242,12 @@ def test_communities_settle(spark):
     assert of[1] == of[2] and len({of[i] for i in range(10, 16)}) == 1 and len(of) == 14
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)], "follower_id long, followee_id long")
     assert {(r.component_id, r.component_size) for r in follow_graph_components(chain).collect()} == {(0, 301)}
+
+
+def test_names_of_liked_posts_are_split_by_their_number(spark, monkeypatch):
+    # Made-up likes: 100 accounts like a post with 5 names, and one likes a post without any.
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 20)
+    liked = spark.createDataFrame([(u, 1) for u in range(100)] + [(7, 2)], "user_id long, photo_id long")
+    named = spark.createDataFrame([(1, f"name{i}") for i in range(5)], "photo_id long, tag_name string")
+    rows = content.with_names(liked, named, Scratch(spark, "names"), "user_id")
+    assert rows.count() == 500 and rows.rdd.getNumPartitions() == 26
