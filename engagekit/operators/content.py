@@ -335,7 +335,7 @@ def user_tag_affinity(likes: DataFrame, photo_tags: DataFrame, tags: DataFrame)
         "user_id", "photo_id"
     ).distinct()
     counts = (
-        hot_key_join(liked, _named_links(tags, photo_tags), "photo_id")
+        with_names(liked, _named_links(tags, photo_tags), Scratch(likes.sparkSession, "tag-affinity"), "user_id")
         .groupBy("user_id", "tag_name")
         .agg(F.count(F.lit(1)).alias("liked_posts"))
     )
