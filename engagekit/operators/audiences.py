@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions import ratio, top_k
 from engagekit.functions.joins import hot_key_join
+from engagekit.operators.content import with_names
 from engagekit.operators.measures import (
     attach,
     comments_given,
@@ -19,6 +20,7 @@ from engagekit.operators.measures import (
     received_by_author,
     user_pairs,
 )
+from engagekit.session import Scratch
 
 ATIVE_USERS = "Ative Users"  # label spelled as the original segmentation writes it
 ACTIVE_USERS = "Active Users"
@@ -41,7 +43,8 @@ def user_tag_interests(users, likes, photos, photo_tags, tags) -> DataFrame:
         .select("photo_id", "tag_name")
         .distinct()
     )
-    pairs = hot_key_join(known, photo_names, "photo_id").select("user_id", "tag_name").distinct()
+    scratch = Scratch(likes.sparkSession, "tag-interests")
+    pairs = with_names(known, photo_names, scratch, "user_id").select("user_id", "tag_name").distinct()
     return pairs.join(user_pairs(users), "user_id", "inner").select("user_id", "username", "tag_name")
 
 
