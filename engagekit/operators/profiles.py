@@ -87,16 +87,16 @@ def shareable_profiles(profiles: DataFrame, on: dt.date = dt.date(2025, 1, 1), l
 
 
 def pseudonym(secret: bytes, kind: str, id_col: str) -> Column:
-    """A name for an id that only the holder of the secret can compute: the same
-    wherever the id occurs, another for each kind of id.  NULL stays NULL.
+    """A name of 16 bytes for an id that only the holder of the secret can compute: the
+    same wherever the id occurs, another for each kind of id.  NULL stays NULL.
 
     Spark has no keyed hash, and a secret in an expression would show in plans and
     logs, so a pandas function carries it."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def name(ids: pd.Series) -> pd.Series:
         codes, known = pd.factorize(ids)
-        names = [hmac.digest(secret, f"{kind}:{int(i)}".encode(), "sha256").hex()[:32] for i in known]
+        names = [hmac.digest(secret, f"{kind}:{int(i)}".encode(), "sha256")[:16] for i in known]
         return pd.Series([names[c] if c >= 0 else None for c in codes], dtype=object)
 
     return name(F.col(id_col).cast("string"))

@@ -116,7 +116,8 @@ def agency_export(spark: SparkSession, folder: str, out_dir: str, secret: bytes
     become pseudonyms, the same in every table.  Without a ``secret`` each export
     draws its own and forgets it, so that two exports can't be linked; keep one to
     extend an earlier export.  Rows are stored in the order of their pseudonyms,
-    since their first order would tell the ids."""
+    since their first order would tell the ids.  Pseudonyms are hex text, which takes
+    twice their bytes: they become text after the sort, and files are stored as zstd."""
     secret = secret or secrets.token_bytes(32)
     for name, (plain, ids) in SHARED_COLUMNS.items():
         df = read_table(spark, folder, name)
@@ -125,7 +126,8 @@ def agency_export(spark: SparkSession, folder: str, out_dir: str, secret: bytes
         rows = df.select(*[profiles.pseudonym(secret, kind, c).alias(c) for c, kind in ids.items()], *plain)
         if ids:
             rows = rows.repartition(*rows.columns).sortWithinPartitions(*rows.columns)
-        write_snapshot(rows, table_path(out_dir, name))
+        rows = rows.select(*[F.lower(F.hex(c)).alias(c) for c in ids], *plain)
+        write_snapshot(rows, table_path(out_dir, name), compression="zstd")
     groups = ("age_group", "gender", "location")
     return spark.read.parquet(table_path(out_dir, "profiles")).groupBy(*groups).agg(F.count(F.lit(1)).alias("accounts"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from collections import Counter
 
 import pytest
@@ -38,6 +40,17 @@ def test_groups_are_alike_and_depend_on_the_seed_alone(spark, scratch_dir):
     assert 0.4 < same < 0.6
 
 
+def test_pseudonyms_are_moved_and_stored_in_few_bytes(spark, scratch_dir):
+    name = profiles.pseudonym(b"made up for this test", "account", "id")
+    codes = [r[0] for r in spark.range(3).select(name).collect()]
+    assert all(len(c) == 16 and not isinstance(c, str) for c in codes)
+    path = data_dir("sf0.001")
+    snapshots.agency_export(spark, path, scratch_dir + "/out", secret=b"made up for this test")
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{scratch_dir}/out/likes.parquet/*.parquet"))
+    names = 2 * 32 * read_table(spark, path, "likes").count()
+    assert 0 < size < 0.75 * names
+
+
 def test_agency_gets_no_names_ids_or_rare_profiles(spark, scratch_dir):
     path = data_dir("odd")
     got = [tuple(r) for r in snapshots.agency_export(spark, path, scratch_dir + "/out", secret=b"made up for this test").collect()]
