@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions import month_index, month_label
 from engagekit.functions.joins import hot_key_join
+from engagekit.functions.partitions import deal_out
 
 
 def actions(photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: DataFrame | None = None) -> DataFrame:
@@ -36,14 +37,15 @@ def actions(photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: D
 
 
 def daily_active_users(photos, likes, comments, follows) -> DataFrame:
-    """Per calendar day: distinct acting accounts and the rows of each action."""
-    a = actions(photos, likes, comments, follows).withColumn("day", F.to_date("ts"))
-    return a.groupBy("day").agg(
-        F.count_distinct("actor").alias("active_users"),
-        F.count_if(F.col("kind") == "post").alias("posts"),
-        F.count_if(F.col("kind") == "like").alias("likes"),
-        F.count_if(F.col("kind") == "comment").alias("comments"),
-        F.count_if(F.col("kind") == "follow").alias("follows"),
+    """Per calendar day: distinct acting accounts and the rows of each action.
+
+    Actions are first counted for each account and day, in parts of bounded size."""
+    kinds = {"post": "posts", "like": "likes", "comment": "comments", "follow": "follows"}
+    a = actions(photos, likes, comments, follows).select("actor", F.to_date("ts").alias("day"), "kind")
+    a = deal_out(a, sum(df.count() for df in (photos, likes, comments, follows)), "day", "actor")
+    per_account = a.groupBy("day", "actor").agg(*[F.count_if(F.col("kind") == k).alias(name) for k, name in kinds.items()])
+    return per_account.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_users"), *[F.sum(name).alias(name) for name in kinds.values()]
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.functions import dense_rank_by, not_in, partitions, rounded_ratio
-from engagekit.operators import audiences, content, graph, quality, users
+from engagekit.operators import audiences, content, graph, lifecycle, quality, users
 from engagekit.session import Scratch
 from engagekit.sources import SCHEMAS, Network
 
@@ -251,3 +251,13 @@ def test_names_of_liked_posts_are_split_by_their_number(spark, monkeypatch):
     named = spark.createDataFrame([(1, f"name{i}") for i in range(5)], "photo_id long, tag_name string")
     rows = content.with_names(liked, named, Scratch(spark, "names"), "user_id")
     assert rows.count() == 500 and rows.rdd.getNumPartitions() == 26
+
+
+def test_daily_activity_is_split_by_the_number_of_actions(spark, monkeypatch):
+    n, asked = network(spark), []
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(lifecycle, "deal_out", lambda df, rows, *keys: asked.append(partitions.deal_out(df, rows, *keys)) or asked[-1])
+    found = {r.day: tuple(r)[1:] for r in lifecycle.daily_active_users(n.photos, n.likes, n.comments, n.follows).collect()}
+    # 4 posts, 5 likes, 3 comments and 6 follows.
+    assert asked[0].count() == 18 and asked[0].rdd.getNumPartitions() == 19
+    assert found[dt.date(2024, 1, 1)] == (2, 2, 0, 0, 1) and found[dt.date(2024, 1, 3)] == (2, 0, 1, 0, 2)
